@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every executor as a broadcast side.  A
+# dimension or a file manifest stays far below it; beyond it the join falls
+# back to a shuffled join planned by Spark (and re-planned by AQE at run time).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Marks ``df`` for broadcast only when it holds at most ``limit`` rows.
+
+    The check counts at most ``limit + 1`` rows, so it stays cheap even when
+    the side turns out to be large.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
