@@ -1,0 +1,53 @@
+"""Bounded-memory summaries computed inside Spark tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """One partition's Misra-Gries summary with at most ``k`` counters.
+
+    Counters are merged per Arrow batch (vectorised value counts); whenever
+    more than ``k`` remain, the (k+1)-th largest count is subtracted from all
+    and non-positive counters dropped.  Every counter then undercounts its
+    key by at most the total subtracted, which is at most rows/(k+1).  The
+    last row (key -1) carries that total.
+    """
+    counts = pd.Series(dtype="int64")
+    dropped = 0
+    for pdf in batches:
+        vc = pdf["key"].value_counts()
+        counts = counts.add(vc, fill_value=0).astype("int64")
+        if len(counts) > k:
+            cut = int(np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1])
+            counts = counts - cut
+            counts = counts[counts > 0]
+            dropped += cut
+    out = pd.DataFrame({"key": counts.index.astype("int64"), "n": counts.to_numpy(dtype="int64")})
+    yield pd.concat([out, pd.DataFrame({"key": [-1], "n": [dropped]})], ignore_index=True)
+
+
+def heavy_hitters(df: DataFrame, key: str, k: int = 1000, top: int = 20) -> DataFrame:
+    """The ``top`` most frequent values of a non-negative integer ``key``, estimated.
+
+    Each partition keeps a Misra-Gries summary of ``k`` counters (memory
+    bounded by ``k`` whatever the data); summaries are merged by key.  The
+    estimate is the merged lower bound plus the summed per-partition
+    undercount D, so true <= estimate <= true + D with D <= rows/(k+1).
+    Returns (key, estimate) for the ``top`` largest estimates.
+    """
+    summaries = df.select(F.col(key).cast("bigint").alias("key")).mapInPandas(
+        lambda it: _misra_gries(it, k), "key bigint, n bigint")
+    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"))
+    slack = merged.where(F.col("key") == -1).select(F.col("n").alias("slack"))
+    candidates = merged.where(F.col("key") >= 0)
+    ranked = (candidates.orderBy(F.col("n").desc(), F.col("key").asc()).limit(top))
+    slack_value = slack.first()
+    d = int(slack_value["slack"]) if slack_value else 0
+    return ranked.select("key", (F.col("n") + F.lit(d)).alias("estimate"))

@@ -64,6 +64,12 @@ from stratalake.sources.deliveries import (
 
 GOLD = "gold"
 
+# CSV writer options that keep every value exactly as delivered: leading and
+# trailing blanks are kept (the writer trims them by default), every value is
+# quoted, and quotes inside values are escaped by doubling.
+CSV_EXACT = {"header": True, "quoteAll": True, "escape": '"',
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -141,7 +147,7 @@ def landed_state(spark: SparkSession, lake: Lake) -> DataFrame:
 def land_zone_lookup(spark: SparkSession, lake: Lake, zones: DataFrame) -> str:
     """Puts the zone lookup at its fixed raw path as a CSV with a header; landing again replaces it."""
     (zones.select("LocationID", "Borough", "Zone", "service_zone").coalesce(1)
-     .write.mode("overwrite").option("header", True).option("quoteAll", True).csv(lake.zones_csv))
+     .write.mode("overwrite").options(**CSV_EXACT).csv(lake.zones_csv))
     return lake.zones_csv
 
 

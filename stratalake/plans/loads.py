@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stratalake.plans import jobs
 from stratalake.plans.applicants import bronze_applicants as clean_applicants
-from stratalake.plans.trips import FACT_COLUMNS, RAW_TRIP_COLUMNS
+from stratalake.plans.trips import FACT_COLUMNS
 from stratalake.session import lake_root
 from stratalake.sinks.tables import BATCH, write_parquet
 from stratalake.sources.deliveries import (
@@ -160,8 +160,7 @@ def bronze_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands the applicants export as CSV, then writes the bronze layer (complete, distinct, gzip Parquet)."""
     lake = _lake(spark, "bronze_applicants", source_dir)
     export = lake.path("raw", "applicants_csv")
-    (read_table(spark, source_dir, "applicants").write.mode("overwrite")
-     .option("header", True).option("escape", '"').option("quoteAll", True).csv(export))
+    read_table(spark, source_dir, "applicants").write.mode("overwrite").options(**jobs.CSV_EXACT).csv(export)
     bronze = lake.path("bronze", "applicants")
     write_parquet(clean_applicants(read_csv_untyped(spark, export)), bronze, "gzip")
     return spark.read.parquet(bronze)
@@ -176,4 +175,35 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_report(spark, trips, RAW_TRIP_SCHEMA, RAW_TYPE_ALTERNATIVES)
 
 
-__all__ = ["RAW_TRIP_COLUMNS"]
+
+
+
+# Dashboard query: trips, revenue and average trip by pickup borough and
+# weekday over the registered gold star schema (Spark SQL dialect).
+BOROUGH_WEEKDAY_SQL = """
+SELECT l.borough AS pickup_borough,
+       w.description AS weekday_name,
+       count(*) AS trips,
+       CAST(sum(CAST(f.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       avg(f.trip_distance) AS avg_distance,
+       avg(f.trip_duration) AS avg_duration
+FROM gold.fact_trip f
+LEFT JOIN gold.dim_location l ON f.pickup_locationId = l.locationId
+LEFT JOIN gold.dim_weekday w ON f.pickup_weekday = w.pickup_weekday
+WHERE f.batch_year BETWEEN :from_year AND :to_year
+GROUP BY l.borough, w.description
+"""
+
+
+def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
+    """Runs SQL text in Spark's dialect over the registered tables, with named parameters."""
+    return spark.sql(text, args=args or None)
+
+
+def gold_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads and publishes gold, then answers a dashboard question in SQL over the gold names."""
+    lake = _lake(spark, "gold_sql", source_dir)
+    deliveries, trips, zones = _inputs(spark, source_dir)
+    jobs.run_batches(spark, lake, deliveries, trips, zones, all_batches(deliveries))
+    jobs.publish(spark, lake)
+    return run_sql(spark, BOROUGH_WEEKDAY_SQL, {"from_year": 2023, "to_year": 2024})
