@@ -63,6 +63,12 @@ SQL_FILES = {
     "vendor_share_by_month": "vendor_shares",
     "payment_mix_pivot": "borough_payment_counts",
     "zone_idle_gaps": "zone_day_gaps",
+    "incremental_load": "first_delivery_silver",
+    "stream_landing_state": "landed_state",
+    "stream_zone_hourly_counts": "zone_hour_windows",
+    "stream_batch_totals": "streamed_batch_totals",
+    "stream_zone_busy_sessions": "zone_busy_sessions",
+    "stream_dedup_raw_rows": "first_arrival_rows",
 }
 
 

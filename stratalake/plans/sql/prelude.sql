@@ -10,8 +10,18 @@ current_files AS (
 current_raw AS (
   SELECT * FROM green_trips WHERE file_id IN (SELECT file_id FROM current_files)
 ),
-complete AS (
-  SELECT * FROM current_raw
+first_files AS (
+  SELECT file_id FROM (
+    SELECT file_id, row_number() OVER (PARTITION BY batch_year, batch_month, file_name
+                                       ORDER BY delivered_at, file_id) AS rn
+    FROM trip_files WHERE content_type = 'application/vnd.apache.parquet') t
+  WHERE rn = 1
+),
+first_raw AS (
+  SELECT * FROM green_trips WHERE file_id IN (SELECT file_id FROM first_files)
+),
+complete_all AS (
+  SELECT * FROM green_trips
   WHERE VendorID IS NOT NULL AND lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
     AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
     AND passenger_count IS NOT NULL AND NOT isnan(passenger_count)
@@ -22,7 +32,10 @@ complete AS (
     AND payment_type IS NOT NULL AND NOT isnan(payment_type)
     AND file_id IS NOT NULL AND batch_year IS NOT NULL AND batch_month IS NOT NULL
 ),
-conformed AS (
+complete AS (
+  SELECT * FROM complete_all WHERE file_id IN (SELECT file_id FROM current_files)
+),
+conformed_all AS (
   SELECT CAST(VendorID AS INTEGER) AS vendor_id,
          CAST(lpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
          CAST(PULocationID AS INTEGER) AS pickup_locationId,
@@ -39,17 +52,26 @@ conformed AS (
          sha256(concat_ws('_', VendorID, lpep_pickup_datetime, PULocationID)) AS trip_id,
          (epoch(date_trunc('second', lpep_dropoff_datetime))
           - epoch(date_trunc('second', lpep_pickup_datetime))) / 60.0 AS trip_duration,
-         batch_year, batch_month
-  FROM complete
+         batch_year, batch_month, file_id
+  FROM complete_all
 ),
-silver AS (
-  SELECT * FROM conformed
+conformed AS (
+  SELECT * EXCLUDE (file_id) FROM conformed_all WHERE file_id IN (SELECT file_id FROM current_files)
+),
+silver_all AS (
+  SELECT * FROM conformed_all
   WHERE pickup_locationId BETWEEN 1 AND 265 AND dropoff_locationId BETWEEN 1 AND 265
     AND payment_type BETWEEN 1 AND 5 AND passenger_count BETWEEN 1 AND 6
     AND trip_distance > 0 AND total_amount > 0 AND fare_amount > 0 AND tip_amount >= 0
     AND pickup_year BETWEEN 2023 AND 2024 AND pickup_month BETWEEN 1 AND 12 AND pickup_day BETWEEN 1 AND 31
     AND pickup_hour BETWEEN 0 AND 23 AND pickup_minute BETWEEN 0 AND 59 AND trip_duration > 0
 ),
+silver AS (
+  SELECT * EXCLUDE (file_id) FROM silver_all WHERE file_id IN (SELECT file_id FROM current_files)
+),
+first_silver AS (
+  SELECT * FROM silver_all WHERE file_id IN (SELECT file_id FROM first_files)
+),
 dim_weekday AS (
   SELECT * FROM (VALUES (1, 'Sunday'), (2, 'Monday'), (3, 'Tuesday'), (4, 'Wednesday'), (5, 'Thursday'),
                         (6, 'Friday'), (7, 'Saturday')) t(pickup_weekday, description)
