@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.operators.joins import broadcast_if_small
 from stratalake.session import checkpoint_dir
 
 
@@ -25,10 +24,12 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """Weighted PageRank with dangling nodes spreading their rank evenly over all nodes.
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N).
-    Each round joins the (checkpointed) transition table with the broadcast
-    rank vector and sums contributions per target; the dangling mass and the
-    L1 change come back as two scalars.  Stops when the L1 change falls below
-    ``tol``; ranks sum to 1.  Returns (id, pagerank).
+    Each round: contributions (the transition table joined with the
+    broadcast rank vector) are unioned with the previous ranks and summed per
+    node in one aggregation; the round is cached, the L1 change and the
+    dangling mass come back as two scalars, and the lineage is cut with
+    ``checkpoint()`` (read from the cache) so plans never grow.  Stops when
+    the L1 change falls below ``tol``; ranks sum to 1.  Returns (id, pagerank).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -39,20 +40,22 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
              .join(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
              .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))).checkpoint()
     n = nodes.count()
-    nodes = broadcast_if_small(nodes)
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dm = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
         contrib = (trans.join(F.broadcast(ranks.select(F.col("id").alias("src"), "rank")), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        nxt = (nodes.join(contrib, "id", "left")
-               .join(F.broadcast(ranks.select("id", F.col("rank").alias("prev"))), "id")
+                   .select(F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"),
+                           F.lit(None).cast("double").alias("prev"), F.lit(None).cast("boolean").alias("has_out")))
+        own = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "has_out")
+        nxt = (contrib.unionByName(own).groupBy("id")
+               .agg(F.sum("c").alias("c"), F.max("prev").alias("prev"), F.max("has_out").alias("has_out"))
                .select("id", "has_out", "prev",
-                       ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + dm / n)).alias("rank"))
-               .checkpoint())
+                       ((1 - damping) / n + damping * (F.col("c") + dm / n)).alias("rank")))
+        nxt = nxt.cache()
         row = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
                       F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dm")).first()
-        ranks = nxt.select("id", "has_out", "rank")
+        ranks = nxt.select("id", "has_out", "rank").checkpoint()
+        nxt.unpersist()
         dm = row["dm"] or 0.0
         if row["delta"] < tol:
             break

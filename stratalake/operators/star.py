@@ -51,33 +51,35 @@ def star(fact: DataFrame, dim_weekday: DataFrame, dim_paymenttype: DataFrame,
     return out.select(*fact.columns, *STAR_LABELS)
 
 
-# Measures a chart can ask for, by name.
-MEASURES: dict[str, Column] = {
-    "trips": F.count(F.lit(1)),
-    "revenue": cents_sum("total_amount"),
-    "tips": cents_sum("tip_amount"),
-    "distance": F.sum("trip_distance"),
-    "avg_distance": F.avg("trip_distance"),
-    "duration": F.sum("trip_duration"),
-    "avg_duration": F.avg("trip_duration"),
-    "avg_fare": F.avg("fare_amount"),
-}
+def measures() -> dict[str, Column]:
+    """Measures a chart can ask for, by name."""
+    return {
+        "trips": F.count(F.lit(1)),
+        "revenue": cents_sum("total_amount"),
+        "tips": cents_sum("tip_amount"),
+        "distance": F.sum("trip_distance"),
+        "avg_distance": F.avg("trip_distance"),
+        "duration": F.sum("trip_duration"),
+        "avg_duration": F.avg("trip_duration"),
+        "avg_fare": F.avg("fare_amount"),
+    }
 
 
-def summarize(star_rows: DataFrame, by: list[str], measures: list[str] | None = None,
+def summarize(star_rows: DataFrame, by: list[str], chosen_measures: list[str] | None = None,
               top: int | None = None, order_measure: str = "trips") -> DataFrame:
     """The table behind a chart: chosen measures grouped by chosen labels.
 
     With ``top`` only the ``top`` groups with the largest ``order_measure``
     are kept (ties broken by the labels, nulls first), ranked from 1.
     """
-    measures = measures or ["trips", "revenue", "tips", "distance", "duration"]
-    unknown = [m for m in measures if m not in MEASURES]
+    known = measures()
+    chosen = chosen_measures or ["trips", "revenue", "tips", "distance", "duration"]
+    unknown = [m for m in chosen if m not in known]
     if unknown:
         raise ValueError("unknown measures: " + ", ".join(unknown))
-    if top is not None and order_measure not in measures:
-        measures = measures + [order_measure]
-    out = star_rows.groupBy(*by).agg(*[MEASURES[m].alias(m) for m in measures])
+    if top is not None and order_measure not in chosen:
+        chosen = chosen + [order_measure]
+    out = star_rows.groupBy(*by).agg(*[known[m].alias(m) for m in chosen])
     if top is None:
         return out
     order = [F.col(order_measure).desc()] + [F.col(c).asc_nulls_first() for c in by]
