@@ -108,8 +108,8 @@ class Lake:
 
 # ---------------------------------------------------------------- landing
 
-def land_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame, trips: DataFrame) -> DataFrame:
-    """Lands deliveries into the raw layer; returns the landed state per file.
+def land_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame, trips: DataFrame) -> None:
+    """Lands deliveries into the raw layer (see :func:`landed_state` for what it then holds).
 
     Deliveries are logged once each (by file_id).  XML error bodies go to the
     quarantine folder and never touch the raw layer.  For every file name the
@@ -131,7 +131,6 @@ def land_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame, trip
     errors = incoming.where(F.col("content_type") == ERROR_CONTENT)
     errors.write.mode("append").parquet(lake.quarantine)
     incoming.write.mode("append").parquet(lake.deliveries)
-    return landed_state(spark, lake)
 
 
 def landed_state(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -52,7 +52,8 @@ def land_trip_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands every delivery into the raw layer and returns what each file name holds."""
     lake = _lake(spark, "land_trip_deliveries", source_dir)
     deliveries, trips, _ = _inputs(spark, source_dir)
-    return jobs.land_deliveries(spark, lake, deliveries, trips)
+    jobs.land_deliveries(spark, lake, deliveries, trips)
+    return jobs.landed_state(spark, lake)
 
 
 def quarantine_error_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
