@@ -240,6 +240,14 @@ def build_dimensions(spark: SparkSession, lake: Lake) -> None:
     build_dim_location(spark, lake)
 
 
+def read_fact(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored fact read by path, so the result does not follow later changes to the catalog name.
+
+    Batches written before a column was added read it as null.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(lake.gold("fact_trip"))
+
+
 def fact_rows_by_batch(spark: SparkSession, lake: Lake, batches: list[Batch]) -> dict[Batch, int]:
     rows = (spark.table(lake.table("fact_trip")).where(batch_filter(batches))
             .groupBy(*BATCH).count().collect())
@@ -297,10 +305,8 @@ def publish(spark: SparkSession, lake: Lake) -> DataFrame:
     register_table(spark, lake.table("fact_trip"), lake.gold("fact_trip"), BATCH)
     for name in ("dim_weekday", "dim_paymenttype", "dim_location"):
         register_table(spark, lake.table(name), lake.gold(name))
-    parts = [spark.table(lake.table(n)).agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(n).alias("table_name"), "n_rows")
-             for n in ("fact_trip", "dim_weekday", "dim_paymenttype", "dim_location")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = ("fact_trip", "dim_weekday", "dim_paymenttype", "dim_location")
+    # One count per registered name: a four-row report, built from the counts
+    # so it stays fixed even if a name is re-pointed later.
+    counts = [(n, spark.table(lake.table(n)).count()) for n in names]
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint")

@@ -97,7 +97,7 @@ def fact_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     batches, _ = _land_and_silver(spark, lake, source_dir)
     jobs.validate_silver(spark, lake, batches, strict=True)
     jobs.load_fact(spark, lake, batches)
-    return spark.table(lake.table("fact_trip")).select(*FACT_COLUMNS)
+    return jobs.read_fact(spark, lake).select(*FACT_COLUMNS)
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, "dim_location", source_dir)
     jobs.land_zone_lookup(spark, lake, read_table(spark, source_dir, "taxi_zones"))
     jobs.build_dim_location(spark, lake)
-    return spark.table(lake.table("dim_location"))
+    return spark.read.parquet(lake.gold("dim_location"))
 
 
 def monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def apply_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
         jobs.validate_silver(spark, lake, good, strict=True)
         jobs.load_fact(spark, lake, good)
     jobs.build_dimensions(spark, lake)
-    return spark.table(lake.table("fact_trip")).select(*FACT_COLUMNS)
+    return jobs.read_fact(spark, lake).select(*FACT_COLUMNS)
 
 
 def bronze_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
