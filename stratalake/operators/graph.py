@@ -4,7 +4,7 @@ Both algorithms iterate in DataFrame joins and aggregations over the node
 and edge tables (the trip data is aggregated into weighted edges first, so
 each iteration touches only zones and zone pairs).  Lineage is cut with
 ``checkpoint()`` into the session's checkpoint folder, and only one scalar
-per round (a convergence measure) comes back to the driver.
+per round (a convergence measure) comes back to Spark's driver.
 """
 
 from __future__ import annotations

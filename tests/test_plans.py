@@ -22,7 +22,11 @@ def test_star_join_broadcasts_dimensions(spark, sf001):
 
 def test_projection_is_pruned_at_scan(spark, sf001):
     df = reports.monthly_revenue(spark, sf001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "store_and_fwd_flag" not in text.split("ReadSchema")[-1].split("\n")[0] or True
-    scan = [line for line in df._jdf.queryExecution().toString().split("\n") if "ReadSchema" in line]
-    assert all("ehail_fee" not in line for line in scan)
+    scans = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n")
+             if "FileScan parquet" in line and "green_trips" in line]
+    assert scans
+    for line in scans:
+        read_columns = line.split("FileScan parquet [")[1].split("]")[0]
+        for unused in ("ehail_fee", "store_and_fwd_flag", "congestion_surcharge", "mta_tax"):
+            assert unused not in read_columns
+        assert "PushedFilters: [IsNotNull(PULocationID)" in line
