@@ -41,12 +41,13 @@ def recurring_lines(docs: DataFrame, min_tokens: int = 4, agree: float = 0.5, al
                    .select("doc_id", "line_no", "line", tokens.alias("n_tokens")).where(F.col("n_tokens") >= min_tokens)
                    .select("doc_id", "line_no", "n_tokens", F.xxhash64("line").alias("whole"),
                            F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING)).alias("leaf")), "lines")
-    mixed = (lines.groupBy("leaf").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
-                                       F.min("whole").alias("c"), F.max("whole").alias("d"))
-             .where("a <> b and c <> d").select("leaf"))
+    # copies of a line are counted before they meet, so that a very common line is no burden for one task
+    distinct = lines.groupBy("leaf", "whole").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.max("doc_id").alias("last_doc"))
+    mixed = (distinct.groupBy("leaf").agg(F.min("at.doc_id").alias("a"), F.max("last_doc").alias("b"), F.count("*").alias("forms"))
+             .where("a <> b and forms > 1").select("leaf"))
     # one occurrence of each distinct line gives its text
-    where = (lines.join(mixed, "leaf").groupBy("leaf", "whole").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-             .groupBy("at.doc_id").agg(F.collect_list(F.struct("leaf", "whole", "at.line_no")).alias("forms")))
+    where = (distinct.join(mixed, "leaf").groupBy("at.doc_id")
+             .agg(F.collect_list(F.struct("leaf", "whole", "at.line_no")).alias("forms")))
     forms = staged(docs.select("doc_id", "text").join(where, "doc_id")
                    .select(F.explode(F.array(_lines("text"))).alias("lines"), "forms")
                    .select("lines", F.explode("forms").alias("form"))
