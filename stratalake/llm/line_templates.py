@@ -62,8 +62,8 @@ def recurring_lines(docs: DataFrame, min_tokens: int = 4, agree: float = 0.5, al
                 .where(F.col("same") >= alike * F.col("n")).select("whole", F.lit(True).alias("instance")))
     filed = staged(lines.join(instance, "whole", "left").select(
         "doc_id", "line_no", F.when(F.col("instance"), F.col("leaf")).otherwise(F.col("whole")).alias("template")), "filed")
-    first = (filed.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-             .where("first_doc <> last_doc"))
+    first = staged(filed.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                   .where("first_doc <> last_doc"), "recurring")
     return filed.join(first, "template").where("doc_id <> first_doc").select("doc_id", "line_no")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stratalake.llm.common import components, mix, read_table, shingle_sets, staged
 
-BANDS, ROWS = 24, 5  # at a similarity of 0.85, one pair in a million shares no band
+BANDS, ROWS = 32, 4  # at a similarity of 0.8, one pair in ten million shares no band
 MINIMA = 128
 PART_DOCS, PART_SHINGLES = 128, 1 << 20
 HUBS = 12
