@@ -25,7 +25,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N).
     Each round: contributions (the transition table joined with the
-    broadcast rank vector) are unioned with the previous ranks and summed per
+    rank table) are unioned with the previous ranks and summed per
     node in one aggregation; the round is cached, the L1 change and the
     dangling mass come back as two scalars, and the lineage is cut with
     ``checkpoint()`` (read from the cache) so plans never grow.  Stops when
@@ -43,7 +43,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dm = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
-        contrib = (trans.join(F.broadcast(ranks.select(F.col("id").alias("src"), "rank")), "src")
+        contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .select(F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"),
                            F.lit(None).cast("double").alias("prev"), F.lit(None).cast("boolean").alias("has_out")))
         own = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "has_out")
@@ -59,6 +59,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         dm = row["dm"] or 0.0
         if row["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
     return ranks.select("id", F.col("rank").alias("pagerank"))
 
 
@@ -83,5 +85,5 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
         moved = nxt.where("changed").limit(1).count()
         labels = nxt.select("id", "comp")
         if moved == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle within {max_iter} rounds")

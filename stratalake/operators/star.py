@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratalake.functions.columns import cents_sum
-from stratalake.operators.joins import broadcast_if_small
 
 STAR_LABELS = ["weekday_name", "payment_name", "pickup_borough", "pickup_zone", "pickup_service_zone",
                "dropoff_borough", "dropoff_zone", "dropoff_service_zone"]
@@ -25,17 +24,15 @@ def star(fact: DataFrame, dim_weekday: DataFrame, dim_paymenttype: DataFrame,
     """Labels each fact row with weekday, payment type and both zones.
 
     Joins are on ids only and keep every fact row (left joins); an id without a
-    dimension row gets null labels.  Each dimension is bounded by its code
-    space (7, 6 and a few hundred rows), checked before it is broadcast, so
-    the fact is never shuffled for the star.
+    dimension row gets null labels.  Weekdays and payment types are seven and
+    six codes, so they are broadcast; for zones Spark decides by size.
     """
-    weekday = broadcast_if_small(_one_row_per_key(
+    weekday = F.broadcast(_one_row_per_key(
         dim_weekday.select("pickup_weekday", F.col("description").alias("weekday_name")), "pickup_weekday"))
-    payment = broadcast_if_small(_one_row_per_key(
+    payment = F.broadcast(_one_row_per_key(
         dim_paymenttype.select("payment_type", F.col("description").alias("payment_name")), "payment_type"))
     location = _one_row_per_key(dim_location.select("locationId", "borough", "zone", "service_zone"),
                                 "locationId")
-    location = broadcast_if_small(location)
     pickup = location.select(F.col("locationId").alias("pickup_locationId"),
                              F.col("borough").alias("pickup_borough"),
                              F.col("zone").alias("pickup_zone"),

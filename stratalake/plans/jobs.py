@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratalake.operators.joins import broadcast_if_small
 from stratalake.operators.quality import check_columns, check_types, count_invalid_rows, require_schema
 from stratalake.plans.trips import (
     DEFAULT_YEARS,
@@ -116,20 +115,25 @@ def land_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame, trip
     raw layer holds its latest Parquet delivery: only names whose landed
     delivery changed are written (one job, dynamic partition overwrite by
     batch and file name), so landing the same deliveries again writes nothing.
+    A missing or retyped column raises before anything is written, and error
+    bodies are in quarantine before the raw layer changes.
     """
+    require_schema(trips, RAW_TRIP_SCHEMA, used_raw_columns(), RAW_TYPE_ALTERNATIVES)
     known = (spark.read.parquet(lake.deliveries) if path_exists(spark, lake.deliveries)
              else deliveries.limit(0))
     incoming = deliveries.join(known.select("file_id"), "file_id", "left_anti")
     before = latest_parquet_deliveries(known)
     after = latest_parquet_deliveries(known.unionByName(incoming))
     changed = after.join(before.select(*FILE_KEY, "landed_file_id"), [*FILE_KEY, "landed_file_id"], "left_anti")
-    changed_ids = broadcast_if_small(changed.select(F.col("landed_file_id").alias("file_id"),
+    changed_ids = (changed.select(F.col("landed_file_id").alias("file_id"),
                                                     F.col("file_name")))
+    errors = incoming.where(F.col("content_type") == ERROR_CONTENT)
+    if path_exists(spark, lake.quarantine):  # after a stop, some may be there already
+        errors = errors.join(spark.read.parquet(lake.quarantine).select("file_id"), "file_id", "left_anti")
+    errors.write.mode("append").parquet(lake.quarantine)
     rows = trips.drop("file_name").join(changed_ids, "file_id")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_year", "batch_month", "file_name").parquet(lake.raw_trips))
-    errors = incoming.where(F.col("content_type") == ERROR_CONTENT)
-    errors.write.mode("append").parquet(lake.quarantine)
     incoming.write.mode("append").parquet(lake.deliveries)
 
 
@@ -158,10 +162,17 @@ def build_silver(spark: SparkSession, lake: Lake, batches: list[Batch],
 
     Each batch folder is replaced with its schema, even when no row survives;
     other batches are untouched.  Rows stay in the batch they were delivered
-    in.  Returns per batch the raw, complete and silver row counts, observed
-    during the single write job.
+    in.  Only rows of the landed delivery of each file count, so a corrected
+    file without rows empties what it replaced; a batch that was never landed
+    raises.  Returns per batch the raw, complete and silver row counts,
+    observed during the single write job.
     """
-    raw = spark.read.parquet(lake.raw_trips).where(batch_filter(batches))
+    landed = latest_parquet_deliveries(spark.read.parquet(lake.deliveries))
+    there = {(r["batch_year"], r["batch_month"]) for r in landed.where(batch_filter(batches)).select(*BATCH).distinct().collect()}
+    if unknown := sorted(set(batches) - there):
+        raise ValueError(f"batches without a landed delivery: {unknown}")
+    raw = (spark.read.parquet(lake.raw_trips).where(batch_filter(batches))
+           .join(landed.select(F.col("landed_file_id").alias("file_id")), "file_id", "left_semi"))
     require_schema(raw, RAW_TRIP_SCHEMA, used_raw_columns(), RAW_TYPE_ALTERNATIVES)
     o_raw, o_complete = Observation("raw"), Observation("complete")
     raw = raw.observe(o_raw, F.count(F.lit(1)).alias("all"), *per_batch_counts(batches, "n"))

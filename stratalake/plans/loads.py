@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratalake.plans import jobs
 from stratalake.plans.applicants import bronze_applicants as clean_applicants
 from stratalake.plans.trips import FACT_COLUMNS
 from stratalake.session import lake_root
-from stratalake.sinks.tables import BATCH, write_parquet
+from stratalake.sinks.tables import BATCH, batch_filter, write_parquet
 from stratalake.sources.deliveries import (
     ERROR_CONTENT,
     PARQUET_CONTENT,
@@ -35,8 +36,8 @@ def _inputs(spark: SparkSession, source_dir: str):
 
 
 def all_batches(deliveries: DataFrame) -> list[tuple[int, int]]:
-    """The batches that have deliveries, in batch order (a list of months, not of rows)."""
-    rows = deliveries.select(*BATCH).distinct().orderBy(*BATCH).collect()
+    """The batches that have Parquet deliveries, in batch order (a list of months, not of rows)."""
+    rows = deliveries.where(F.col("content_type") == PARQUET_CONTENT).select(*BATCH).distinct().orderBy(*BATCH).collect()
     return [(r["batch_year"], r["batch_month"]) for r in rows]
 
 
@@ -127,26 +128,25 @@ def publish_gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replays all deliveries in arrival order, one run per calendar month of arrival.
+    """Replays all deliveries in arrival order, in one run or more per calendar month of arrival.
 
-    Each run lands what arrived that month (a later delivery of a name wins)
-    and reloads every batch whose raw files changed, from raw through silver
+    A file name that arrives again in the same month starts a further run, so
+    every delivery is landed and loaded.  Each run reloads every batch whose raw files changed, from raw through silver
     into the fact, replacing the batch.  Error bodies change nothing.
     Returns the fact after the last run.
     """
     lake = _lake(spark, "apply_redeliveries", source_dir)
     deliveries, trips, zones = _inputs(spark, source_dir)
-    waves = [r["w"] for r in deliveries.select(F.date_trunc("month", "delivered_at").alias("w"))
-             .distinct().orderBy("w").collect()]
+    arrival = Window.partitionBy("month", *jobs.FILE_KEY).orderBy("delivered_at", "file_id")
+    deliveries = (deliveries.withColumn("month", F.date_trunc("month", "delivered_at"))
+                  .withColumn("turn", F.row_number().over(arrival)))
+    waves = deliveries.select("month", "turn").distinct().orderBy("month", "turn").collect()
     jobs.land_zone_lookup(spark, lake, zones)
-    for i, start in enumerate(waves):
-        end = waves[i + 1] if i + 1 < len(waves) else None
-        arrived = deliveries.where(F.col("delivered_at") >= F.lit(start))
-        if end is not None:
-            arrived = arrived.where(F.col("delivered_at") < F.lit(end))
+    for wave in waves:
+        arrived = deliveries.where((F.col("month") == wave["month"]) & (F.col("turn") == wave["turn"])).drop("month", "turn")
         good = [(r["batch_year"], r["batch_month"]) for r in
                 arrived.where(F.col("content_type") == PARQUET_CONTENT).select(*BATCH).distinct().collect()]
-        jobs.land_deliveries(spark, lake, arrived, trips)
+        jobs.land_deliveries(spark, lake, arrived, trips.where(batch_filter(good)) if good else trips.limit(0))
         if not good:
             continue
         good.sort()

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalake.functions.columns import cents, cents_sum
-from stratalake.operators.joins import broadcast_if_small
 from stratalake.operators.stats import exact_median, max_consecutive_gap
 
 
@@ -47,7 +46,7 @@ def top_pickup_zones(fact: DataFrame, dim_location: DataFrame, k: int = 10) -> D
                 .agg(F.count(F.lit(1)).alias("trips"), cents_sum("total_amount").alias("revenue")))
     order = [F.col("trips").desc(), F.col("pickup_locationId").asc()]
     top = per_zone.orderBy(*order).limit(k)
-    labels = broadcast_if_small(dim_location.select(F.col("locationId").alias("pickup_locationId"),
+    labels = (dim_location.select(F.col("locationId").alias("pickup_locationId"),
                                                     "borough", "zone")
                                 .dropDuplicates(["pickup_locationId"]))
     return (top.join(labels, "pickup_locationId", "left")
@@ -144,7 +143,7 @@ def off_month_trips(fact: DataFrame) -> DataFrame:
 
 def unknown_zone_trips(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Per batch, trips with an end in the unknown / outside zones or in an id with no zone row."""
-    known = broadcast_if_small(
+    known = (
         dim_location.where(~F.col("borough").isin("Unknown", "N/A") | F.col("borough").isNull())
         .select("locationId").distinct())
     flags = (fact
@@ -191,11 +190,13 @@ STRATIFIED_SAMPLE_COLUMNS = ["trip_id", "pickup_datetime", "pickup_borough", "pi
 def stratified_trip_sample(star_rows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with the same probability in every pickup borough.
 
-    A Bernoulli draw per row keeps each stratum's share at ``fraction`` with
-    binomial error, needs no per-stratum counts and no shuffle; the same seed
-    over the same input gives the same rows.
+    The draw is a hash of the seed and the row's values, so each stratum keeps
+    its share within binomial error, without counts or a shuffle, and the same
+    seed gives the same rows however the input is split.  Exact copies of a
+    row stay or go together.
     """
-    return star_rows.where(F.rand(seed) < fraction).select(*STRATIFIED_SAMPLE_COLUMNS)
+    draw = F.xxhash64(F.lit(seed), *star_rows.columns) / 2.0 ** 64 + 0.5
+    return star_rows.where(draw < fraction).select(*STRATIFIED_SAMPLE_COLUMNS)
 
 
 def daily_trips_rolling(fact: DataFrame, days: int = 7) -> DataFrame:
@@ -262,7 +263,7 @@ def fare_per_mile_outliers(fact: DataFrame, threshold: float = 3.0) -> DataFrame
                   F.count(F.lit(1)).alias("n"))
              .where((F.col("n") > 1) & (F.col("zone_std") > 0)))
     z = (F.col("fare_per_mile") - F.col("zone_mean")) / F.col("zone_std")
-    return (fpm.join(broadcast_if_small(stats), "pickup_locationId")
+    return (fpm.join(stats, "pickup_locationId")
             .withColumn("z", z).where(F.col("z") > threshold)
             .select("trip_id", "pickup_locationId", "pickup_datetime", "fare_amount", "trip_distance",
                     "fare_per_mile", "zone_mean", "zone_std", "z"))

@@ -250,9 +250,7 @@ def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         F.element_at(F.array_sort(F.col("all")), -2)["file_id"].alias("old_file_id"))
     sides = ordered.select("file_name", F.col("new_file_id").alias("file_id"), F.lit(False).alias("is_old")).unionByName(
         ordered.select("file_name", F.col("old_file_id").alias("file_id"), F.lit(True).alias("is_old")))
-    from stratalake.operators.joins import broadcast_if_small
-
-    tagged = trip_rows(spark, source_dir).join(broadcast_if_small(sides), "file_id")
+    tagged = trip_rows(spark, source_dir).join(sides, "file_id")
     per_row = (tagged.groupBy("file_name", *RAW_TRIP_COLUMNS)
                .agg(F.count_if(F.col("is_old")).alias("o"), F.count_if(~F.col("is_old")).alias("w")))
     totals = (per_row.groupBy("file_name")

@@ -37,10 +37,12 @@ def batch_key():
 def batch_filter(batches: list[Batch]):
     """Predicate selecting the given batches.
 
-    It refers to partition columns only, so partitions are pruned at the
-    scan; a single IN list (not a chain of ORs) keeps planning cheap.
+    The plain conditions on year and month reach the scan, of partitions and
+    of ordinary columns alike; the combined key settles pairs of them.  Single
+    IN lists (not a chain of ORs) keep planning cheap.
     """
-    return batch_key().isin([y * 100 + m for y, m in batches])
+    return (F.col("batch_year").isin(sorted({y for y, _ in batches})) & F.col("batch_month").isin(sorted({m for _, m in batches}))
+            & batch_key().isin([y * 100 + m for y, m in batches]))
 
 
 def per_batch_counts(batches: list[Batch], prefix: str) -> list:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratalake.operators.joins import broadcast_if_small
 
 PARQUET_CONTENT = "application/vnd.apache.parquet"
 ERROR_CONTENT = "application/xml"
@@ -20,7 +19,12 @@ FILE_KEY = ["batch_year", "batch_month", "file_name"]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a source folder, ``<source_dir>/<name>.parquet``."""
+    """One Parquet table of a source folder, ``<source_dir>/<name>.parquet``.
+
+    All trip times are wall-clock times, so the session is pinned to UTC here,
+    whoever created it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -86,9 +90,9 @@ def current_file_ids(manifest: DataFrame) -> DataFrame:
 def current_raw_trips(trips: DataFrame, manifest: DataFrame) -> DataFrame:
     """Trip rows of the latest Parquet delivery of each file name.
 
-    A left-semi join on file_id against the (size-checked) list of current
-    file ids: a broadcast hash join while the manifest is small, so the large
-    trip side is filtered where it is read and never shuffled.
+    A left-semi join on file_id against the list of current file ids; Spark
+    broadcasts that list while it is small, so that trips are filtered where
+    they are read.
     """
-    ids = broadcast_if_small(current_file_ids(manifest))
+    ids = current_file_ids(manifest)
     return trips.join(ids, "file_id", "left_semi")

@@ -1,5 +1,7 @@
 """Reports and load jobs against their reference SQL (DuckDB) over the smallest tables."""
 
+import os
+
 import pytest
 
 from compare import compare, duckdb_rows
@@ -57,11 +59,9 @@ def test_job_rerun_changes_nothing(spark, sf001):
 
 
 def test_odd_tables(spark, data_dir):
-    odd = f"{data_dir}/../odd" if not data_dir.rstrip("/").endswith("testdata") else f"{data_dir}/odd"
-    import os
-
-    if not os.path.exists(f"{odd}/green_trips.parquet"):
-        pytest.skip("no odd tables next to the scale folders")
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.exists(odd):
+        odd = os.path.join(data_dir, "sf0.01")
     for name in ["trips_by_borough_weekday_payment", "duplicate_raw_rows", "applicant_near_duplicates",
                  "zone_idle_gaps", "redelivery_changes"]:
         check(spark, odd, name, getattr(reports, name))
