@@ -6,7 +6,6 @@ from stratalake.functions.columns import (
     day_of_week,
     duration_minutes,
     surrogate_key,
-    with_datetime_parts,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "day_of_week",
     "duration_minutes",
     "surrogate_key",
-    "with_datetime_parts",
 ]

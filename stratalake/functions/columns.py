@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -28,11 +28,6 @@ def datetime_parts(ts: ColumnOrName, prefix: str) -> dict[str, Column]:
     }
 
 
-def with_datetime_parts(df: DataFrame, ts: str, prefix: str) -> DataFrame:
-    """Adds ``<prefix>_year`` ... ``<prefix>_minute`` in one projection."""
-    return df.withColumns(datetime_parts(ts, prefix))
-
-
 def day_of_week(ts: ColumnOrName) -> Column:
     """1 = Sunday ... 7 = Saturday."""
     return F.dayofweek(_col(ts))

@@ -34,11 +34,6 @@ def conform(df: DataFrame, mapping: list[tuple[str, str, str | None]]) -> DataFr
     return df.select(*cols)
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Renames some columns (case-only renames included) and keeps the rest."""
-    return df.withColumnsRenamed(mapping)
-
-
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keeps one copy of rows equal in every column (null equals null).
 

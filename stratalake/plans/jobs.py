@@ -36,6 +36,7 @@ from stratalake.plans.trips import (
     ZONE_LOOKUP_SCHEMA,
     ZONE_RENAMES,
     complete_rows,
+    rejected_rows,
     silver_rules,
     silver_transform,
     used_raw_columns,
@@ -94,6 +95,10 @@ class Lake:
     def quarantine(self) -> str:
         return self.path("quarantine", "error_bodies")
 
+    @property
+    def rejects(self) -> str:
+        return self.path("quarantine", "rejected_trips")
+
     @property
     def silver(self) -> str:
         return self.path("silver", "trips")
@@ -167,13 +172,7 @@ def build_silver(spark: SparkSession, lake: Lake, batches: list[Batch],
     raises.  Returns per batch the raw, complete and silver row counts,
     observed during the single write job.
     """
-    landed = latest_parquet_deliveries(spark.read.parquet(lake.deliveries))
-    there = {(r["batch_year"], r["batch_month"]) for r in landed.where(batch_filter(batches)).select(*BATCH).distinct().collect()}
-    if unknown := sorted(set(batches) - there):
-        raise ValueError(f"batches without a landed delivery: {unknown}")
-    raw = (spark.read.parquet(lake.raw_trips).where(batch_filter(batches))
-           .join(landed.select(F.col("landed_file_id").alias("file_id")), "file_id", "left_semi"))
-    require_schema(raw, RAW_TRIP_SCHEMA, used_raw_columns(), RAW_TYPE_ALTERNATIVES)
+    raw = landed_rows(spark, lake, batches)
     o_raw, o_complete = Observation("raw"), Observation("complete")
     raw = raw.observe(o_raw, F.count(F.lit(1)).alias("all"), *per_batch_counts(batches, "n"))
     complete = complete_rows(raw.drop("file_name", "file_id"))
@@ -185,6 +184,24 @@ def build_silver(spark: SparkSession, lake: Lake, batches: list[Batch],
                      "silver_rows": written[(y, m)]} for y, m in batches}
 
 
+def build_rejects(spark: SparkSession, lake: Lake, batches: list[Batch],
+                  years: tuple[int, int] = DEFAULT_YEARS) -> dict[Batch, int]:
+    """Stores the landed rows that silver leaves out, with the reasons, one folder per batch; replaces earlier ones."""
+    return overwrite_batches(rejected_rows(landed_rows(spark, lake, batches), years), lake.rejects, batches)
+
+
+def landed_rows(spark: SparkSession, lake: Lake, batches: list[Batch]) -> DataFrame:
+    """Raw rows of the landed delivery of each file; a batch that was never landed raises."""
+    landed = latest_parquet_deliveries(spark.read.parquet(lake.deliveries))
+    there = {(r["batch_year"], r["batch_month"]) for r in landed.where(batch_filter(batches)).select(*BATCH).distinct().collect()}
+    if unknown := sorted(set(batches) - there):
+        raise ValueError(f"batches without a landed delivery: {unknown}")
+    raw = (spark.read.parquet(lake.raw_trips).where(batch_filter(batches))
+           .join(landed.select(F.col("landed_file_id").alias("file_id")), "file_id", "left_semi"))
+    require_schema(raw, RAW_TRIP_SCHEMA, used_raw_columns(), RAW_TYPE_ALTERNATIVES)
+    return raw
+
+
 def read_silver_batch(spark: SparkSession, lake: Lake, batch: Batch) -> DataFrame:
     """The current contents of one stored silver batch."""
     return spark.read.parquet(batch_path(lake.silver, batch))

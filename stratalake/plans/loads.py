@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stratalake.plans import jobs
-from stratalake.plans.applicants import bronze_applicants as clean_applicants
-from stratalake.plans.trips import FACT_COLUMNS
+from stratalake.plans import applicants, jobs
+from stratalake.plans.applicants import bronze_applicants as complete_distinct_rows
+from stratalake.plans.trips import FACT_COLUMNS, RAW_TRIP_COLUMNS
 from stratalake.session import lake_root
 from stratalake.sinks.tables import BATCH, batch_filter, write_parquet
 from stratalake.sources.deliveries import (
@@ -97,7 +97,8 @@ def fact_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, "fact_trip_load", source_dir)
     batches, _ = _land_and_silver(spark, lake, source_dir)
     jobs.validate_silver(spark, lake, batches, strict=True)
-    jobs.load_fact(spark, lake, batches)
+    for batch in batches:
+        jobs.load_fact(spark, lake, [batch])
     return jobs.read_fact(spark, lake).select(*FACT_COLUMNS)
 
 
@@ -162,9 +163,37 @@ def bronze_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, "bronze_applicants", source_dir)
     export = lake.path("raw", "applicants_csv")
     read_table(spark, source_dir, "applicants").write.mode("overwrite").options(**jobs.CSV_EXACT).csv(export)
-    bronze = lake.path("bronze", "applicants")
-    write_parquet(clean_applicants(read_csv_untyped(spark, export)), bronze, "gzip")
-    return spark.read.parquet(bronze)
+    return bronze_csv(spark, export, lake.path("bronze", "applicants"))
+
+
+def bronze_csv(spark: SparkSession, csv_path: str, bronze_path: str) -> DataFrame:
+    """Replaces a bronze folder with the complete, distinct rows of any CSV with a header, as gzip Parquet.
+
+    Every cell stays the text that it was; the header names the columns.
+    """
+    write_parquet(complete_distinct_rows(read_csv_untyped(spark, csv_path)), bronze_path, "gzip")
+    return spark.read.parquet(bronze_path)
+
+
+def silver_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replaces the silver applicants table with the current, typed row of every applicant and returns it."""
+    silver = _lake(spark, "silver_applicants", source_dir).path("silver", "applicants")
+    write_parquet(applicants.silver_applicants(read_table(spark, source_dir, "applicants")), silver)
+    return spark.read.parquet(silver)
+
+
+def programme_score_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranks of all applicants within their programme, from a fresh silver applicants table."""
+    return applicants.programme_score_ranking(silver_applicants(spark, source_dir))
+
+
+def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands all deliveries and stores the rows that silver leaves out, with the reasons; returns them."""
+    lake = _lake(spark, "rejected_trips", source_dir)
+    deliveries, trips, _ = _inputs(spark, source_dir)
+    jobs.land_deliveries(spark, lake, deliveries, trips)
+    jobs.build_rejects(spark, lake, all_batches(deliveries))
+    return spark.read.parquet(lake.rejects).select(*RAW_TRIP_COLUMNS, "file_id", *BATCH, "reasons")
 
 
 def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,9 +205,6 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_report(spark, trips, RAW_TRIP_SCHEMA, RAW_TYPE_ALTERNATIVES)
 
 
-
-
-
 # Dashboard query: trips, revenue and average trip by pickup borough and
 # weekday over the registered gold star schema (Spark SQL dialect).
 BOROUGH_WEEKDAY_SQL = """

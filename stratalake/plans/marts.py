@@ -115,12 +115,6 @@ def inter_borough_flows(star_rows: DataFrame) -> DataFrame:
                         .alias("share"), "revenue")
 
 
-def rule_failures_by_batch(conformed: DataFrame, rules) -> DataFrame:
-    from stratalake.operators.quality import rule_failure_counts
-
-    return rule_failure_counts(conformed, rules, ["batch_year", "batch_month"])
-
-
 def trip_key_collisions(fact: DataFrame) -> DataFrame:
     """Trip keys held by more than one fact row: plain copies or real collisions.
 
@@ -336,3 +330,46 @@ def zone_idle_gaps(fact: DataFrame) -> DataFrame:
     return (gaps.where(F.col("n") >= 2)
             .select("pickup_locationId", "pickup_date", F.col("n").alias("pickups"),
                     (F.col("max_gap_seconds") / 60.0).alias("max_gap_minutes")))
+
+
+def zone_pair_travel_time_trend(fact: DataFrame, least_share: float = 0.001) -> DataFrame:
+    """Monthly median travel time of frequent ordered zone pairs, next to that of the month before.
+
+    A pair is frequent when it has at least ``least_share`` of all fact rows.
+    ``ratio`` above 1 means slower; it is null after a month without trips.
+    """
+    pair, batch = ["pickup_locationId", "dropoff_locationId"], ["batch_year", "batch_month"]
+    # one row per pair, so this window is bounded by the number of zones
+    counts = fact.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy()))
+    rows = fact.join(counts.where(F.col("n") / F.col("all") >= least_share).select(*pair), pair, "left_semi")
+    months = (rows.groupBy(*pair, *batch).agg(F.count(F.lit(1)).alias("trips"))
+              .join(exact_median(rows, [*pair, *batch], "trip_duration", "median_minutes"), [*pair, *batch])
+              .withColumn("m", F.col("batch_year") * 12 + F.col("batch_month")))
+    w = Window.partitionBy(*pair).orderBy("m")
+    before = F.when(F.lag("m").over(w) == F.col("m") - 1, F.lag("median_minutes").over(w))
+    return (months.withColumn("prev_median_minutes", before)
+            .select(*pair, *batch, "trips", "median_minutes", "prev_median_minutes",
+                    (F.col("median_minutes") / F.col("prev_median_minutes")).alias("ratio")))
+
+
+def trips_under_way_daily(fact: DataFrame) -> DataFrame:
+    """Per day, the most trips under way at one moment, the first second of that, and the hours driven.
+
+    A trip counts on every date that it touches, from its start (cut to the
+    second) up to but not including its end.  Starts and ends are summed per
+    second first, so a day is ordered as at most 86,400 rows.
+    """
+    day, d = 86_400, F.col("d")
+    start = F.unix_timestamp("pickup_datetime")
+    parts = (fact.select(start.alias("s"), (start + F.round(F.col("trip_duration") * 60).cast("bigint")).alias("e"))
+             .select("s", "e", F.explode(F.sequence(F.floor(F.col("s") / day), F.floor((F.col("e") - 1) / day))).alias("d"))
+             .select("d", F.greatest("s", d * day).alias("begin"), F.least("e", (d + 1) * day).alias("end")))
+    changes = (parts.select("d", F.inline(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("n")),
+                                                  F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))))
+               .where(F.col("at") < (d + 1) * day).groupBy("d", "at").agg(F.sum("n").alias("n")))
+    level = changes.select("d", "at", F.sum("n").over(Window.partitionBy("d").orderBy("at")).alias("level"))
+    peak = level.groupBy("d").agg(F.max(F.struct("level", F.negative("at").alias("neg_at"))).alias("p"))
+    hours = parts.groupBy("d").agg((F.sum(F.col("end") - F.col("begin")) / 3600).alias("trip_hours"))
+    return (hours.join(peak, "d")
+            .select(F.date_from_unix_date(d.cast("int")).alias("trip_date"), F.col("p.level").alias("peak_trips"),
+                    F.timestamp_seconds(F.negative("p.neg_at")).alias("peak_at"), "trip_hours"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from stratalake.plans import applicants as appl
 from stratalake.plans import marts
 from stratalake.plans.trips import (
+    BATCH_COLUMNS,
+    FACT_COLUMNS,
     PAYMENT_LABELS,
     PAYMENT_SCHEMA,
     RAW_TRIP_COLUMNS,
@@ -31,8 +33,9 @@ from stratalake.sources.deliveries import (
     ERROR_CONTENT,
     PARQUET_CONTENT,
     code_table,
+    current_file_ids,
     current_raw_trips,
-    latest_parquet_deliveries,
+    first_parquet_deliveries,
     read_table,
 )
 
@@ -198,6 +201,14 @@ def zone_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.zone_idle_gaps(fact(spark, source_dir))
 
 
+def zone_pair_travel_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.zone_pair_travel_time_trend(fact(spark, source_dir))
+
+
+def trips_under_way_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.trips_under_way_daily(fact(spark, source_dir))
+
+
 # ---------------------------------------------------------------- raw-layer profiles
 
 def rule_failure_counts_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,18 +276,21 @@ def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")))
 
 
-def quarantine_error_deliveries_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliveries that are XML error bodies, with their error code and whether a good file came before."""
-    m = manifest(spark, source_dir)
-    errors = m.where(F.col("content_type") == ERROR_CONTENT)
-    first_good = (m.where(F.col("content_type") == PARQUET_CONTENT).groupBy("file_name")
-                  .agg(F.min("delivered_at").alias("first_good")))
-    has_code = F.col("error_body").rlike(r"<Code>[\s\S]*?</Code>")
-    code = F.regexp_extract(F.col("error_body"), r"<Code>([\s\S]*?)</Code>", 1)
-    return (errors.join(first_good, "file_name", "left")
-            .select("file_id", "file_name", "batch_year", "batch_month", "delivered_at",
-                    F.when(has_code, code).alias("error_code"),
-                    F.coalesce(F.col("first_good") < F.col("delivered_at"), F.lit(False)).alias("after_good")))
+def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch, silver rows that re-deliveries added and removed since the first delivery of each file."""
+    files = manifest(spark, source_dir)
+    one = F.lit(1)
+    states = (first_parquet_deliveries(files).select("file_id", one.alias("first"))
+              .join(current_file_ids(files).select("file_id", one.alias("final")), "file_id", "full").fillna(0))
+    rows = silver_transform(trip_rows(spark, source_dir).join(states, "file_id"), carry=[*BATCH_COLUMNS, "first", "final"])
+    change = F.col("final") - F.col("first")
+    counted = (rows.groupBy(*FACT_COLUMNS).agg(F.sum("first").alias("first"), F.sum("final").alias("final"))
+               .groupBy(*BATCH_COLUMNS)
+               .agg(F.sum("first").alias("first_rows"), F.sum("final").alias("final_rows"),
+                    F.sum(F.greatest(change, F.lit(0))).alias("added"), F.sum(F.greatest(-change, F.lit(0))).alias("removed")))
+    return (files.where(F.col("content_type") == PARQUET_CONTENT).groupBy(*BATCH_COLUMNS)
+            .agg((F.count(one) - F.count_distinct("file_name")).alias("redeliveries")).join(counted, BATCH_COLUMNS, "left").fillna(0)
+            .select(*BATCH_COLUMNS, "redeliveries", "first_rows", "final_rows", "added", "removed"))
 
 
 def delivery_latency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,15 +316,6 @@ def delivery_latency(spark: SparkSession, source_dir: str) -> DataFrame:
                       days("first_at").alias("first_days"), days("last_at").alias("last_days"))
 
 
-def land_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the raw layer holds after all deliveries, without writing it."""
-    latest = latest_parquet_deliveries(manifest(spark, source_dir))
-    counts = trip_rows(spark, source_dir).groupBy("file_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    return (latest.join(counts, latest["landed_file_id"] == counts["file_id"], "left")
-            .select("batch_year", "batch_month", "file_name", "landed_file_id", "landed_at",
-                    F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"), "deliveries", "rejected"))
-
-
 # ---------------------------------------------------------------- applicants
 
 def applicants_row_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -133,8 +133,12 @@ def complete_rows(raw: DataFrame) -> DataFrame:
 
 def conformed_rows(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Complete rows, renamed, cast and enriched, before the rule filter."""
+    return enriched_rows(complete_rows(raw), carry)
+
+
+def enriched_rows(df: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """All rows with the silver columns, incomplete ones with nulls, and carried columns."""
     carry = list(BATCH_COLUMNS if carry is None else carry)
-    df = complete_rows(raw)
     mapping = CONFORM_MAPPING + [(c, c, None) for c in carry]
     df = conform(df, mapping)
     enriched = {
@@ -162,6 +166,25 @@ def silver_transform(raw: DataFrame, years: tuple[int, int] = DEFAULT_YEARS,
     return keep_valid(conformed_rows(raw, carry), silver_rules(years))
 
 
+def rejected_rows(raw: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """The raw rows that the silver transform leaves out, as delivered, with the reasons.
+
+    ``reasons`` is ``incomplete`` when a used column is null or NaN, and names
+    all broken silver rules otherwise.
+    """
+    unused = {c.lower() for c in DISCARDED_RAW_COLUMNS}
+    used = [f for f in RAW_TRIP_SCHEMA.fields if f.name.lower() not in unused]
+    incomplete = F.lit(False)
+    for f in used:
+        value = F.col(f"raw.{f.name}")
+        incomplete |= value.isNull() | (F.isnan(value) if isinstance(f.dataType, T.DoubleType) else F.lit(False))
+    packed = raw.withColumn("raw", F.struct(*RAW_TRIP_COLUMNS, "file_id"))
+    broken = F.array(*[F.when(~r.passed(), F.lit(r.name)) for r in silver_rules(years)])
+    return (enriched_rows(packed, [*BATCH_COLUMNS, "raw"])
+            .select("raw.*", *BATCH_COLUMNS, F.when(incomplete, "incomplete").otherwise(F.array_join(broken, ",")).alias("reasons"))
+            .where("reasons <> ''"))
+
+
 # Weekday labels of the weekday dimension, 1 = Sunday.
 WEEKDAY_LABELS = [
     (1, "Sunday"),
@@ -206,8 +229,3 @@ LOCATION_SCHEMA = T.StructType([
     T.StructField("zone", T.StringType()),
     T.StructField("service_zone", T.StringType()),
 ])
-
-
-def to_utc_timestamp_type(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Reads wall-clock (timestamp_ntz) columns as session-zone timestamps."""
-    return df.withColumns({c: F.col(c).cast("timestamp") for c in columns})

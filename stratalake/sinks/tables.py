@@ -64,11 +64,6 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> None
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
-def overwrite_batch(df: DataFrame, root: str, batch: Batch) -> None:
-    """Replaces one batch's rows and schema, even with zero rows; other batches stay."""
-    df.drop(*BATCH).write.mode("overwrite").parquet(batch_path(root, batch))
-
-
 def overwrite_batches(df: DataFrame, root: str, batches: list[Batch],
                       observations: list[Observation] | None = None) -> dict[Batch, int]:
     """Replaces the given batches of a batch-partitioned folder in one job.
@@ -92,11 +87,6 @@ def overwrite_batches(df: DataFrame, root: str, batches: list[Batch],
     return written
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    """Whether a name is registered in the catalog, whatever files exist."""
-    return spark.catalog.tableExists(table)
-
-
 def create_schema(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
 
@@ -113,12 +103,13 @@ def register_table(spark: SparkSession, table: str, path: str, partition_by: lis
     namespace = table.split(".")[0] if "." in table else None
     if namespace:
         create_schema(spark, namespace)
-    if spark.catalog.tableExists(table):
-        current = _location(spark, table)
-        if current is not None and current.rstrip("/") != _qualified(spark, path).rstrip("/"):
-            spark.sql(f"DROP TABLE {table}")
-    # Schema and partition columns are taken from the stored files.
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
+    if not registered_at(spark, table, path):
+        # One file may lack columns that were added later, so the schema is that of all stored files.
+        schema = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} {partitioned} LOCATION '{path}'")
     if partition_by:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
@@ -136,6 +127,13 @@ def _location(spark: SparkSession, table: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def registered_at(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether a name is in the catalog and stands for the files under ``path``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    return (_location(spark, table) or "").rstrip("/") == _qualified(spark, path).rstrip("/")
+
+
 def type_conflicts(incoming: T.StructType, existing: T.StructType) -> list[str]:
     """Columns present on both sides with different types (nullability ignored)."""
     have = {f.name: f.dataType for f in existing.fields}
@@ -146,15 +144,16 @@ def type_conflicts(incoming: T.StructType, existing: T.StructType) -> list[str]:
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str, path: str) -> None:
     """Replaces all rows of a small table and keeps its schema.
 
-    An extra or retyped column compared with the stored table is an error,
-    raised before anything is written.
+    A missing, extra or retyped column compared with the stored table is an
+    error, raised before anything is written.
     """
     if path_exists(spark, path):
         stored = spark.read.parquet(path).schema
         extra = [c for c in df.columns if c not in stored.names]
+        missing = [c for c in stored.names if c not in df.columns]
         conflicts = type_conflicts(df.schema, stored)
-        if extra or conflicts:
-            raise ValueError(f"{table}: schema differs from the stored table: extra={extra} types={conflicts}")
+        if extra or missing or conflicts:
+            raise ValueError(f"{table}: schema differs from the stored table: extra={extra} missing={missing} types={conflicts}")
     df.write.mode("overwrite").parquet(path)
     register_table(spark, table, path)
 
@@ -172,8 +171,9 @@ def load_batches(spark: SparkSession, df: DataFrame, table: str, path: str, batc
 
     * ``replace`` (default) swaps each loaded batch, so loading twice doubles nothing;
       ``append`` adds the rows again.
-    * If the catalog has lost the name while files exist, the table is
-      registered over them first; the root is never overwritten.
+    * If the catalog has lost the name while files exist, or the name stands
+      for other files, the table is registered over its own files first; the
+      root is never overwritten, nor are the other files touched.
     * Types of shared columns are checked before anything is written; a
       conflict raises.  New columns are added to the registered table and
       read as null in earlier batches; columns the batch lacks are written
@@ -181,10 +181,9 @@ def load_batches(spark: SparkSession, df: DataFrame, table: str, path: str, batc
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
-    has_files = path_exists(spark, path)
-    if has_files and not spark.catalog.tableExists(table):
+    if path_exists(spark, path):
         register_table(spark, table, path, BATCH)
-    if spark.catalog.tableExists(table):
+    if registered_at(spark, table, path):
         existing = spark.table(table).schema
         conflicts = type_conflicts(df.schema, existing)
         if conflicts:

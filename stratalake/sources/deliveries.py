@@ -48,11 +48,6 @@ def code_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) ->
     return spark.createDataFrame(rows, schema)
 
 
-def delivery_order(df: DataFrame) -> list:
-    """Arrival order of deliveries: delivered_at, ties by smaller file_id."""
-    return [F.col("delivered_at").asc(), F.col("file_id").asc()]
-
-
 def latest_parquet_deliveries(manifest: DataFrame) -> DataFrame:
     """Per (batch, file_name): every delivery counted, and the latest Parquet one.
 
@@ -75,12 +70,10 @@ def latest_parquet_deliveries(manifest: DataFrame) -> DataFrame:
 
 
 def first_parquet_deliveries(manifest: DataFrame) -> DataFrame:
-    """Per file name, its first Parquet delivery (later ones are ignored)."""
+    """Per file name, its first Parquet delivery: the earliest, ties by smaller file_id."""
     is_parquet = F.col("content_type") == PARQUET_CONTENT
-    order_key = F.struct("delivered_at", F.negative("file_id").alias("neg_id"))
     return (manifest.where(is_parquet).groupBy(*FILE_KEY)
-            .agg(F.min_by("file_id", order_key).alias("file_id"),
-                 F.min("delivered_at").alias("delivered_at")))
+            .agg(F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")))
 
 
 def current_file_ids(manifest: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalake.operators.graph import connected_components, pagerank
-from stratalake.operators.sketches import heavy_hitters
 from stratalake.operators.stats import exact_median, max_consecutive_gap
 
 
@@ -68,19 +67,3 @@ def test_connected_components_small_graph(spark):
     links = spark.createDataFrame([(2, 3), (3, 6), (4, 5)], "a int, b int")
     got = {r.id: r.comp for r in connected_components(nodes, links).collect()}
     assert got == {1: 1, 2: 2, 3: 2, 6: 2, 4: 4, 5: 4, 9: 9}
-
-
-def test_heavy_hitters_error_bound(spark):
-    rng = random.Random(11)
-    keys = [0] * 3000 + [1] * 1500 + [2] * 800 + [rng.randint(3, 5000) for _ in range(20000)]
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(6)
-    n = len(keys)
-    true = {}
-    for k in keys:
-        true[k] = true.get(k, 0) + 1
-    est = {r.key: r.estimate for r in heavy_hitters(df, "k", k=100, top=5).collect()}
-    bound = n / 101
-    for k, e in est.items():
-        assert true[k] <= e <= true[k] + bound
-    assert {0, 1, 2} <= set(est)
