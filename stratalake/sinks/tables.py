@@ -181,9 +181,11 @@ def load_batches(spark: SparkSession, df: DataFrame, table: str, path: str, batc
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
-    if path_exists(spark, path):
+    known = registered_at(spark, table, path)
+    if not known and path_exists(spark, path):
         register_table(spark, table, path, BATCH)
-    if registered_at(spark, table, path):
+        known = True
+    if known:
         existing = spark.table(table).schema
         conflicts = type_conflicts(df.schema, existing)
         if conflicts:
