@@ -59,11 +59,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> Data
     columns are ignored.  Returns doc_id, n_words and spans, an array of
     (start, length, item_id) with ``start`` counted from 0, null where nothing
     occurs.  Null, empty and wordless texts on either side match nothing, and
-    a repeated item id counts once.
+    a repeated item id counts once.  Rows with a null or repeated doc_id are
+    each held against the benchmark by their own text.
     """
     windows = staged(benchmark_windows(benchmark, size), "windows")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    folded = docs.select("doc_id", _folded_words("text").alias("w"))
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc")  # tells texts under one id apart
+    folded = docs.select(doc, _folded_words("text").alias("w"))
     pairs = staged(windows.select("item_id", "window", F.posexplode(_pairs(F.transform("window", F.lower)))
                                   .alias("place", "pair"), F.pmod(F.xxhash64("window"), F.lit(blocks)).alias("block"))
                    .where((F.col("place") < F.size("window") - 1) | (F.size("window") == 1)), "pairs")
@@ -72,31 +74,31 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> Data
     for b in range(blocks):
         own = pairs.where(F.col("block") == b)
         wanted = F.broadcast(own.select("pair").union(docs.sparkSession.range(1).select(F.lit(END).cast("long"))).distinct())
-        places = folded.select("doc_id", F.posexplode(F.concat(_pairs("w"), F.array(F.lit(END).cast("long")))).alias("at", "pair"))
+        places = folded.select("doc", F.posexplode(F.concat(_pairs("w"), F.array(F.lit(END).cast("long")))).alias("at", "pair"))
         if alone:  # items of one word need the single words as well
-            places = places.union(folded.select("doc_id", F.posexplode(F.transform("w", lambda x: F.xxhash64(x)))))
+            places = places.union(folded.select("doc", F.posexplode(F.transform("w", lambda x: F.xxhash64(x)))))
         places = staged(places.join(wanted, "pair"), "places")
-        length = length or places.where(F.col("pair") == END).select("doc_id", F.col("at").cast("long").alias("n_words"))
+        length = length or places.where(F.col("pair") == END).select("doc", F.col("at").cast("long").alias("n_words"))
         seen = places.groupBy("pair").agg(F.count("*").alias("seen"))
         # a pair that no document has rules its window out
         rare = (own.join(seen, "pair", "left").groupBy("item_id", "window")
                 .agg(F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "place", "pair")).alias("p"))
                 .where("p.seen > 0").select("item_id", "window", "p.place", "p.pair"))
         maybe.append(places.where(F.col("pair") != END).join(F.broadcast(rare), "pair")
-                     .select("doc_id", (F.col("at") - F.col("place")).alias("start"), "item_id", "window"))
+                     .select("doc", (F.col("at") - F.col("place")).alias("start"), "item_id", "window"))
     start = maybe[0]
     for more in maybe[1:]:
         start = start.union(more)
-    start = start.where("start >= 0").join(length, "doc_id").where(F.col("start") + F.size("window") <= F.col("n_words"))
-    start = staged(start.groupBy("doc_id").agg(F.collect_set(F.struct("start", "item_id", "window")).alias("maybe")), "maybe")
+    start = start.where("start >= 0").join(length, "doc").where(F.col("start") + F.size("window") <= F.col("n_words"))
+    start = staged(start.groupBy("doc").agg(F.collect_set(F.struct("start", "item_id", "window")).alias("maybe")), "maybe")
     # explode() of one element keeps the words from being made anew for every window
-    spans = (docs.select("doc_id", "text").join(start, "doc_id")
-             .select("doc_id", F.explode(F.array(words("text"))).alias("w"), "maybe")
-             .select("doc_id", F.transform(
+    spans = (docs.select(doc, "text").join(start, "doc")
+             .select("doc", F.explode(F.array(words("text"))).alias("w"), "maybe")
+             .select("doc", F.transform(
                  F.filter("maybe", lambda m: F.slice("w", m["start"] + 1, F.size(m["window"])) == m["window"]),
                  lambda m: F.struct(m["start"].alias("start"), F.size(m["window"]).alias("length"),
-                                    m["item_id"].alias("item_id"))).alias("spans")).where("size(spans) > 0"))
-    return length.join(spans, "doc_id", "left")
+                                    m["item_id"].alias("item_id"))).alias("spans")).where("size(spans) > 0").dropDuplicates(["doc"]))
+    return length.join(spans, "doc", "left").select("doc.doc_id", "n_words", "spans")
 
 
 def judged_documents(docs: DataFrame, benchmark: DataFrame, size: int = 13, percent: int = 5) -> DataFrame:

@@ -10,11 +10,11 @@ more texts would not change them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.llm.common import fold, read_table
@@ -144,16 +144,20 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> La
     return LanguageModel(labels, idf, weights, heat)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (its probability) of every text; ``und`` and 0 where there is no letter."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[..., Column]:
+    """Function of a text column that gives (lang_pred, score): ``und`` and 0 where there is no letter."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [shared.value.predict(text) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": [x for x, _ in found], "score": [x for _, x in found]})
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+
+    return predict.asNondeterministic()  # so that a filter on the result does not predict again
 
-    return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """doc_id, lang_pred and score (its probability) of every row of ``docs``."""
+    return docs.select("doc_id", language_of(docs.sparkSession, model)("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

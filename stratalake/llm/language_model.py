@@ -111,7 +111,8 @@ def scored(train: DataFrame, docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (smoothed
     word frequencies) and score (this model), as log10 probabilities of the
-    whole text.  Null and empty texts are a lone end.
+    whole text.  Null and empty texts are a lone end.  Every row is scored by
+    itself, also where a doc_id is null or given more than once.
     """
     spark = docs.sparkSession
 
@@ -191,7 +192,7 @@ def scored(train: DataFrame, docs: DataFrame) -> DataFrame:
         known, chances, base = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for row, token, context in _tokens(batch.column(1), common):
+            for row, token, context in _tokens(batch.column(2), common):
                 token = token.view(np.int64)
                 near = np.minimum(np.searchsorted(known, token), max(0, len(known) - 1))
                 found = known[near] == token if len(known) else np.zeros(len(token), bool)
@@ -203,20 +204,21 @@ def scored(train: DataFrame, docs: DataFrame) -> DataFrame:
                 doc = np.append(ids[low:low + n], ids[row[rest]])
                 pad = np.zeros(len(rest))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.array(np.append(np.zeros(n, np.int64), token[rest]), mask=np.arange(len(doc)) < n),
+                    [pa.array(doc), pa.concat_arrays([batch.column(1).slice(low, n), pa.nulls(len(rest), pa.int64())]),
+                     pa.array(np.append(np.zeros(n, np.int64), token[rest]), mask=np.arange(len(doc)) < n),
                      pa.array(np.append(np.zeros(n, np.int32), context[rest].astype(np.int32))),
                      *[pa.array(np.append(s, pad).astype(np.int32)) for s in sums[:2]], *[pa.array(np.append(s, pad)) for s in sums[2:]]],
-                    ["doc_id", "word", "context", "n_tokens", "n_known", "base", "own"])
+                    ["row", "doc_id", "word", "context", "n_tokens", "n_known", "base", "own"])
 
-    looked = staged(docs.select("doc_id", "text").mapInArrow(
-        look_up, "doc_id long, word long, context int, n_tokens int, n_known int, base double, own double"), "tokens")
-    rest = looked.where("word is not null").select("doc_id", "word", "context").join(model, "word", "left")
+    looked = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        look_up, "row long, doc_id long, word long, context int, n_tokens int, n_known int, base double, own double"), "tokens")
+    rest = looked.where("word is not null").select("row", "word", "context").join(model, "word", "left")
     place = F.array_position("contexts", F.col("context"))
     left = F.element_at(F.array(*[F.lit(float(x)) for x in spare]), F.col("context") + 1)
     own = F.when(place > 0, F.get("chances", (place - 1).cast("int"))).otherwise(left * F.coalesce("parent", F.lit(float(unseen))))
-    rare_sums = rest.groupBy("doc_id").agg(F.count("total").alias("known"), F.sum(F.log10((F.coalesce("total", F.lit(0)) + 0.5) / norm)).alias("b"),
+    rare_sums = rest.groupBy("row").agg(F.count("total").alias("known"), F.sum(F.log10((F.coalesce("total", F.lit(0)) + 0.5) / norm)).alias("b"),
                                            F.sum(F.log10(own)).alias("o"))
-    return (looked.where("word is null").join(rare_sums, "doc_id", "left")
+    return (looked.where("word is null").join(rare_sums, "row", "left")
             .select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("b", F.lit(0.0))).alias("base_score"),
                     (F.col("own") + F.coalesce("o", F.lit(0.0))).alias("score")))

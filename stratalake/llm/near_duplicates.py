@@ -123,11 +123,13 @@ def _exact_links(placed: DataFrame, texts: DataFrame, width: int, percent: int)
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
     """Class of every document, linking those whose shingle sets overlap by ``percent`` of their union.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
+    ``docs`` needs ``doc_id`` and ``text``; other columns
     are ignored.  Returns doc_id, n_shingles, component_id (the smallest
     doc_id reachable through links) and kept (doc_id = component_id).  Null,
     empty and blank texts have no shingles and stay alone; a text of fewer
     than ``width`` words is a single shingle.  An empty table gives no rows.
+    Rows that repeat a doc_id count as one document; one with a null doc_id
+    belongs to the class of its exact copies and has a null ``kept``.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = staged(texts.mapInArrow(_signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, "

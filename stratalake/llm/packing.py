@@ -1,7 +1,7 @@
 """Token sequences of fixed capacity packed from whole documents by a grouping genetic algorithm.
 
 Documents become token ids; only those longer than a sequence are cut.  The
-pieces are dealt by a hash of their document into groups of bounded size, and
+pieces are dealt by a hash into groups of bounded size, and
 every group is packed by several islands.  An island holds a few packings.
 Crossover injects the well-filled sequences of one packing into another,
 clears the sequences that then hold a document twice, and puts the displaced
@@ -145,16 +145,16 @@ def evolve(lengths: list[int], elites: list[list[list[int]]], seed: int, capacit
 
 
 def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """``pieces`` (doc_id, piece, length) with the sequence each goes to and its offset there.
+    """For each of ``pieces`` (row, a distinct number, and length) the sequence that it goes to and its offset there.
 
     Sequences have no gaps from offset 0 on and hold at most ``capacity`` ids.
     """
     spark = pieces.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a given number keeps small but slow groups apart
-    pieces = pieces.select("doc_id", "piece", F.col("length").cast("int").alias("length"))
+    pieces = pieces.select("row", F.col("length").cast("int").alias("length"))
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    each = (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"))
-            .agg(F.sort_array(F.collect_list(F.struct("doc_id", "piece", "length"))).alias("rows")))
+    each = (pieces.groupBy(F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
+            .agg(F.sort_array(F.collect_list(F.struct("row", "length"))).alias("rows")))
     islands = (each.withColumn("elites", F.array().cast("array<array<int>>"))
                .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))))
 
@@ -186,14 +186,17 @@ def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     best = lived.groupBy("group").agg(F.min(F.struct(F.array_max("bins").alias("n"), "bins"))["bins"].alias("bins"))
     placed = (each.join(best, "group").select("group", F.explode(F.arrays_zip("rows", "bins")).alias("r"))
               .select("r.rows.*", (F.col("group") * F.lit(1 << 32) + F.col("r.bins")).alias("sequence_id")))
-    before = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("doc_id", "piece").rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select("doc_id", "piece", "sequence_id", F.coalesce(before, F.lit(0)).cast("long").alias("offset"))
+    before = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1))
+    return placed.select("row", "sequence_id", F.coalesce(before, F.lit(0)).cast("long").alias("offset"))
 
 
 def packed_documents(docs: DataFrame, tokenizers: str, capacity: int = 1024) -> DataFrame:
-    """Place and checksum of every piece of every document, without the ids themselves."""
-    pieces = staged(token_pieces(docs, tokenizers, capacity, with_ids=False), "pieces")
-    return pieces.join(packed(pieces, capacity), ["doc_id", "piece"])
+    """Place and checksum of every piece of every document, without the ids themselves.
+
+    Every row of ``docs`` is packed by itself, also where a doc_id is null or given more than once.
+    """
+    pieces = staged(token_pieces(docs, tokenizers, capacity, with_ids=False).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pieces.join(packed(pieces, capacity), "row").drop("row")
 
 
 def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

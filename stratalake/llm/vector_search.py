@@ -54,12 +54,13 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Both have vec_id (long) and vec (array<double>) of whole numbers; products
     are exact below 2**53.  Shorter vectors count as padded with zeros.  Rows
-    whose vector is null or has a null or non-finite component take no part.
+    whose id or vector is null, or whose vector has a null or non-finite
+    component, take no part, and a repeated id asks once.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id, and fewer rows come back when there are fewer candidates.
     """
     spark = vectors.sparkSession
-    sound = F.col("vec").isNotNull() & F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.col("vec_id").isNotNull() & F.col("vec").isNotNull() & F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors, queries = vectors.where(sound), queries.where(sound)
     result = "query_id long, rank int, vec_id long, score long"
     length = F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)
@@ -97,7 +98,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     blocks = -(-ask.n // BLOCK_QUERIES)
     found = None
     for b in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).select("vec_id", "vec").toPandas()
+        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).select("vec_id", "vec").toPandas().drop_duplicates("vec_id")
         shared = spark.sparkContext.broadcast((block["vec_id"].to_numpy(np.int64), _matrix(block["vec"], width)))
 
         def search(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:

@@ -161,3 +161,22 @@ def test_vector_search_is_exact(spark, k):
             for n, (s, i) in enumerate(sorted((-int(np.dot(sound[q], v)), i) for i, v in sound.items() if i != q)[:k])]
     assert got == sorted(want)
     assert vector_search.nearest_by_product(rows.limit(0), rows.limit(0), k).count() == 0
+
+
+def test_repeated_and_missing_ids_keep_one_result_for_each_row(spark):
+    item = made_up(20, 3)
+    texts = [(1, item), (1, item), (1, made_up(30, 9)), (None, item), (None, None), (2, "a few words more")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    judged = decontamination.judged_documents(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in judged) == [(0, 0, 0), (0, 20, 20), (1, 20, 20), (1, 20, 20), (1, 30, 0), (2, 4, 0)]
+    ends = {}
+    packed = packing.packed_documents(docs, os.environ["TOKENIZER_DIR"]).collect()
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    scores = language_model.scored(docs, docs).collect()
+    assert len({r.score for r in scores if r.n_tokens == 21}) == 1 and [r.n_tokens for r in scores].count(21) == 3
+    classes = near_duplicates.near_duplicates(docs).collect()
+    assert len(packed) == len(scores) == len(classes) == len(line_templates.without_recurring_lines(docs).collect()) == len(texts)
+    vectors = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (None, [9.0]), (3, [2.0])], "vec_id long, vec array<double>")
+    assert [tuple(r) for r in vector_search.nearest_by_product(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 3, 2)]
