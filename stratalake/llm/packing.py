@@ -56,11 +56,11 @@ class Encoder:
         return (self.wide if _WIDE_SPACE.search(text) else self.quick).encode_ordinary(text)
 
 
-def token_pieces(docs: DataFrame, tokenizers: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizers: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Pieces of every document's token ids, whose last is ``end_id``.
 
-    Returns doc_id, piece (from 0), start, length, ids_crc32 and, if
-    ``with_ids``, the ids as little-endian unsigned 32-bit numbers.
+    Returns doc_id, piece (from 0), start, length, ids_crc32 and the ids as
+    little-endian unsigned 32-bit numbers.
 
     All pieces but the first have ``capacity`` ids.  ``tokenizers`` is the
     folder of vocabulary files on every executor.  Null and empty texts give
@@ -75,12 +75,12 @@ def token_pieces(docs: DataFrame, tokenizers: str, capacity: int = 1024, end_id:
                     ids = np.array([*encoder.ids(text or ""), end_id], "<u4")
                     for k, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                         own = ids[max(0, end - capacity):end].tobytes()
-                        rows.append((doc_id, k, end - len(own) // 4, len(own) // 4, zlib.crc32(own), own)[:len(columns)])
+                        rows.append((doc_id, k, end - len(own) // 4, len(own) // 4, zlib.crc32(own), own))
                 yield pd.DataFrame(rows, columns=columns)
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:6 if with_ids else 5]
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def _best_fit(lengths: list[int], order: list[int], bins: list[list[int]], room: list[int], capacity: int) -> None:
@@ -191,14 +191,17 @@ def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizers: str, capacity: int = 1024) -> DataFrame:
-    """Place and checksum of every piece of every document, without the ids themselves.
+    """Every piece of every document with its ids, its sequence and its offset there.
 
-    Every row of ``docs`` is packed by itself, also where a doc_id is null or given more than once.
+    The ids of a sequence are those of its pieces, in the order of their
+    offsets.  Every row of ``docs`` is packed by itself, also where a doc_id is
+    null or given more than once.
     """
-    pieces = staged(token_pieces(docs, tokenizers, capacity, with_ids=False).withColumn("row", F.monotonically_increasing_id()), "pieces")
-    return pieces.join(packed(pieces, capacity), "row").drop("row")
+    pieces = staged(token_pieces(docs, tokenizers, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = staged(packed(pieces, capacity), "places")  # its size is known then: few places are sent to the ids, not the ids to them
+    return pieces.join(places, "row").drop("row")
 
 
 def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All ``documents`` packed into sequences of 1,024 ids, with the vocabulary in $TOKENIZER_DIR."""
-    return packed_documents(read_table(spark, source_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    """Place and checksum of every piece of ``documents`` in sequences of 1,024 ids, with the vocabulary in $TOKENIZER_DIR."""
+    return packed_documents(read_table(spark, source_dir, "documents"), os.environ["TOKENIZER_DIR"]).drop("ids")

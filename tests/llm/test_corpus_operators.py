@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from stratalake.llm import (decontamination, language, language_model, line_templates, near_duplicates, packing, personal_data,
                             toxicity, url_rules, vector_search)
 
@@ -123,6 +124,22 @@ def test_packing_keeps_all_ids(spark):
     assert max(ends.values()) <= 1024 and len(ends) <= -(-sum(map(len, whole.values())) // 1024) + 1
 
 
+def test_pipeline_ends_in_sequences_of_ids(spark):
+    from tokenizers import Tokenizer
+
+    full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [None] + [made_up(60 * k, k) for k in range(1, 12)]
+    sequences, whole = {}, {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, table(spark, texts), "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(sequences.setdefault(r.sequence_id, [])) == r.offset
+        sequences[r.sequence_id] += ids
+        whole.setdefault(r.doc_id, {})[r.start] = ids
+    assert max(map(len, sequences.values())) <= 1024
+    assert {i: sum((ids for _, ids in sorted(w.items())), []) for i, w in whole.items()} == {
+        i: [*full.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
 def test_language_model_beats_word_frequencies(spark):
     r = random.Random(8)
     texts = [" ".join(f"{k}{r.randrange(200)} {k}the" for _ in range(60)) for _ in range(100) for k in "ab"] + [None, "never seen", ""]
