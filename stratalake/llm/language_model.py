@@ -1,56 +1,47 @@
 """Perplexity of texts under a hierarchical Pitman-Yor language model.
 
-The context of a token is the last very common word before it, which tells
-the language and often the phrase.  Every context is a restaurant whose
-customers are the tokens seen there; each table it opens sends one customer to
-the parent restaurant that all contexts share, and that one's tables draw from
-a uniform choice of all words.  Gibbs sampling seats the customers anew again
-and again, and the predictive probabilities of several seatings are averaged.
-
-A word's seats depend on other words only through the totals of tables, so
-words are spread over all executors and sampled side by side, with totals taken
-from the round before.  Words that make up at least one in 50,000 tokens are
-at most 50,000; those are sent to every task, and only rarer tokens are
-shuffled to the counts of their word.
+The context of a token is the word before it.  Every word that precedes
+another one is a restaurant whose customers are the tokens seen there; each
+table it opens sends one customer to the parent restaurant that all contexts
+share, and that one's tables draw from a uniform choice of all words.  The
+tables are sampled in rounds, each given the totals of the round before, and
+several seatings are averaged.
+
+All training texts are counted, and neither contexts nor words are left out.
+A pair of words that was seen once has one table whatever the others do, so
+only repeated pairs are seated again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.llm.common import fold, read_table, staged, text_slices, word_hashes
 
-CONTEXTS = 64
-COMMON_SHARE = 50_000
-ROUNDS, SWEEPS, SAMPLES = 2, 3, 3
+ROUNDS, SAMPLES = 2, 3
 STRENGTH = 1.0
-END = np.uint64(1)  # the end of a text counts as a token
+END = np.uint64(1)  # the end of a text counts as a token, and stands before the first word of a text
+UNITS = 1e8  # logarithms are summed as whole numbers, which gives the same sum in any order
 
 
-def _tokens(texts: pa.Array, common: np.ndarray):
-    """Yield (row, token hashes, contexts) for runs of texts; context 0 is that of a text before its first common word."""
-    order = np.argsort(common)
-    ranked = common[order]
+def _pairs(texts: pa.Array, by_row: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield (row, word before, word, count) of the distinct pairs in runs of texts; row is 0 unless ``by_row``."""
     for at, data, off in text_slices(texts):
         words, begin = word_hashes(data, off)
-        n = len(off) - 1
-        token = np.insert(words, begin[1:], END)
-        row = np.repeat(np.arange(n), np.diff(begin) + 1)
-        first = begin[:-1] + np.arange(n)
-        if len(ranked):
-            near = np.minimum(np.searchsorted(ranked, token), len(ranked) - 1)
-            is_common = ranked[near] == token
-        else:
-            near, is_common = np.zeros(len(token), int), np.zeros(len(token), bool)
-        last = np.maximum.accumulate(np.where(is_common, np.arange(len(token)), -1))
-        last = np.append(-1, last[:-1])
-        context = np.where(last >= first[row], order[near[last]] + 1 if len(ranked) else 0, 0)
-        yield at + row, token, context.astype(np.int64)
+        word = np.insert(words, begin[1:], END).view(np.int64)
+        before = np.append(END.view(np.int64), word[:-1])
+        row = np.repeat(np.arange(at, at + len(off) - 1), np.diff(begin) + 1) if by_row else np.zeros(len(word), np.int64)
+        order = np.lexsort((word, before, row))
+        row, before, word = row[order], before[order], word[order]
+        new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+        yield row[new], before[new], word[new], np.diff(np.append(new, len(word)))
 
 
 def _seat(customers: np.ndarray, mass: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -70,40 +61,15 @@ def _seat(customers: np.ndarray, mass: np.ndarray, discount: float, rng: np.rand
     return tables
 
 
-def _restaurants(totals: dict, size: int):
-    """Function that samples the seats of a batch of words and yields, per word, the parent's probability and the contexts'."""
-    discount, top_discount = totals["discount"], totals["top_discount"]
-    held, tables = totals["customers"], totals["tables"]
-    top_held, top_tables = tables.sum(), totals["top_tables"]
+def _tables(discount: float) -> Callable[..., Column]:
+    """Function of (customers, weight of a new table) that gives the mean number of tables of several seatings."""
+    @F.pandas_udf("double")
+    def draw(customers: pd.Series, mass: pd.Series) -> pd.Series:
+        customers, mass = customers.to_numpy(float), mass.to_numpy(float)
+        rng = np.random.default_rng(zlib.crc32(customers.tobytes() + mass.tobytes()))
+        return pd.Series(sum(_seat(customers, mass, discount, rng) for _ in range(SAMPLES)) / SAMPLES)
 
-    def sample(context: np.ndarray, count: np.ndarray, word: np.ndarray, n: int, seed: int):
-        rng = np.random.default_rng(seed)
-        parent = np.full(n, 1 / size)
-        own = np.zeros(len(count))
-        mean_parent, mean_own = np.zeros(n), np.zeros(len(count))
-        for sweep in range(SWEEPS + SAMPLES):
-            seats = _seat(count, (STRENGTH + discount * tables[context]) * parent[word], discount, rng)
-            sent = np.bincount(word, seats, minlength=n)
-            top = _seat(sent, np.full(n, (STRENGTH + top_discount * top_tables) / size), top_discount, rng)
-            parent = (sent - top_discount * top + (STRENGTH + top_discount * top_tables) / size) / (STRENGTH + top_held)
-            own = (count - discount * seats + (STRENGTH + discount * tables[context]) * parent[word]) / (STRENGTH + held[context])
-            if sweep >= SWEEPS:
-                mean_parent += parent / SAMPLES
-                mean_own += own / SAMPLES
-        return seats, top, mean_parent, mean_own
-
-    return sample
-
-
-def _flat(batch: pa.RecordBatch):
-    """(context, count, word index) of a batch of word, total, contexts, counts."""
-    lists = batch.column(2)
-    size = np.diff(lists.offsets.to_numpy())
-    return lists.flatten().to_numpy(), batch.column(3).flatten().to_numpy().astype(float), np.repeat(np.arange(len(size)), size)
-
-
-def _seed(batch: pa.RecordBatch) -> int:
-    return int(np.bitwise_xor.reduce(batch.column(0).to_numpy())) & 0xFFFFFFFF
+    return draw.asNondeterministic()
 
 
 def scored(train: DataFrame, docs: DataFrame) -> DataFrame:
@@ -114,114 +80,65 @@ def scored(train: DataFrame, docs: DataFrame) -> DataFrame:
     whole text.  Null and empty texts are a lone end.  Every row is scored by
     itself, also where a doc_id is null or given more than once.
     """
-    spark = docs.sparkSession
-
-    # The most common words of a bounded sample of texts become contexts.
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, token, _ in _tokens(batch.column(0), np.zeros(0, np.uint64)):
-                word, n = np.unique(token[token != END], return_counts=True)
-                top = np.argsort(-n)[:8 * CONTEXTS]
-                yield pa.RecordBatch.from_arrays([pa.array(word[top].view(np.int64)), pa.array(n[top])], ["word", "n"])
-
-    drawn = train.select("text").orderBy(F.xxhash64("doc_id")).limit(2000)
-    common = np.array([r.word for r in drawn.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                      .orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()], np.int64).view(np.uint64)
-
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, token, context in _tokens(batch.column(0), common):
-                order = np.lexsort((context, token))
-                token, context = token[order], context[order]
-                new = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (context[1:] != context[:-1])))
-                yield pa.RecordBatch.from_arrays([pa.array(token[new].view(np.int64)), pa.array(context[new].astype(np.int32)),
-                                                  pa.array(np.diff(np.append(new, len(token))))], ["word", "context", "n"])
-
-    words = staged(train.select("text").mapInArrow(seen, "word long, context int, n long")
-                   .groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word")
-                   .agg(F.sum("n").alias("total"), F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts")), "words")
-    held = np.zeros(CONTEXTS + 1)
-    kinds = np.zeros(CONTEXTS + 1)
-    for r in words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("x")).groupBy("x.contexts").agg(F.sum("x.counts"), F.count("*")).collect():
-        held[r[0]], kinds[r[0]] = r[1], r[2]
-    size = words.count()
-    total = int(held.sum())
-    rare = words.select(F.explode("counts").alias("n")).where("n <= 2").groupBy("n").count().collect()
-    once, twice = (next((r["count"] for r in rare if r.n == k), 0) for k in (1, 2))
+            for _, before, word, n in _pairs(batch.column(0), by_row=False):
+                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(n)], ["before", "word", "n"])
+
+    pairs = staged(train.select("text").mapInArrow(seen, "before long, word long, n long")
+                   .groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")), "words")
+    contexts = staged(pairs.groupBy("before").agg(F.sum("n").alias("held"), F.count("*").alias("kinds")), "contexts")
+    size, total = words.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
+    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
-    totals = {"discount": discount, "top_discount": discount, "customers": held, "tables": kinds.copy(), "top_tables": float(size)}
-
-    for _ in range(ROUNDS if size else 0):
-        def tables(batches: Iterator[pa.RecordBatch], totals: dict = dict(totals)) -> Iterator[pa.RecordBatch]:
-            sample = _restaurants(totals, size + 1)
-            sums = np.zeros(CONTEXTS + 2)
-            for batch in batches:
-                context, n, word = _flat(batch)
-                seats, top, *_ = sample(context, n, word, batch.num_rows, _seed(batch))
-                sums += np.append(np.bincount(context, seats, minlength=CONTEXTS + 1), top.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 2)), pa.array(sums)], ["place", "tables"])
-
-        sums = {r.place: r[1] for r in words.mapInArrow(tables, "place long, tables double").groupBy("place").agg(F.sum("tables")).collect()}
-        totals |= {"tables": np.array([sums[k] for k in range(CONTEXTS + 1)]), "top_tables": sums[CONTEXTS + 1]}
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = _restaurants(totals, size + 1)
-        for batch in batches:
-            context, n, word = _flat(batch)
-            *_, parent, own = sample(context, n, word, batch.num_rows, _seed(batch))
-            begin = batch.column(2).offsets.to_numpy()
-            begin = pa.array(begin - begin[0], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(parent), pa.ListArray.from_arrays(begin, pa.array(context)),
-                 pa.ListArray.from_arrays(begin, pa.array(own))], ["word", "total", "parent", "contexts", "chances"])
-
-    model = staged(words.mapInArrow(predict, "word long, total long, parent double, contexts array<int>, chances array<double>"), "model")
-    # what a context leaves for words it has not seen
-    spare = (STRENGTH + discount * totals["tables"]) / (STRENGTH + held)
-    unseen = (STRENGTH + discount * totals["top_tables"]) / (size + 1) / (STRENGTH + totals["tables"].sum())
-    norm = total + 0.5 * (size + 1)
-
-    head = model.where(F.col("total") >= max(1.0, total / COMMON_SHARE)).orderBy("word").collect()
-    chance = np.array([r.parent for r in head])[:, None] * spare[None, :] if head else np.zeros((0, CONTEXTS + 1))
-    for k, r in enumerate(head):
-        chance[k, r.contexts] = r.chances
-    shared = spark.sparkContext.broadcast((np.array([r.word for r in head], np.int64), np.log10(chance).astype(np.float32),
-                                           np.log10((np.array([r.total for r in head], float) + 0.5) / norm)))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, chances, base = shared.value
+    tables = _tables(discount)
+
+    def totals(repeated: DataFrame, top_tables: float) -> tuple[DataFrame, DataFrame, float, float]:
+        """Parent's probability of every word, new-table weight of every context, that of an unseen word, and the parent's tables."""
+        def more(key: str) -> DataFrame:
+            return repeated.groupBy(key).agg(F.sum(F.col("tables") - 1).alias("more"))
+
+        sent = F.col("kinds") + F.coalesce("more", F.lit(0.0))
+        parent = staged(words.join(more("word"), "word", "left").select("word", "total", sent.alias("sent"))
+                        .withColumn("top", tables("sent", F.lit((STRENGTH + discount * top_tables) / (size + 1)))), "parent")
+        held, top_tables = parent.agg(F.coalesce(F.sum("sent"), F.lit(0.0)), F.coalesce(F.sum("top"), F.lit(0.0))).first()
+        unseen = (STRENGTH + discount * top_tables) / (size + 1) / (STRENGTH + held)
+        parent = parent.select("word", "total", ((F.col("sent") - discount * F.col("top")) / (STRENGTH + held) + unseen).alias("parent"))
+        opened = contexts.join(more("before"), "before", "left").select("before", "held", (STRENGTH + discount * sent).alias("fresh"))
+        return parent, opened, unseen, top_tables
+
+    repeated = pairs.where("n > 1").withColumn("tables", F.lit(1.0))
+    parent, opened, unseen, top_tables = totals(repeated, float(size))
+    for _ in range(ROUNDS):
+        repeated = staged(repeated.select("before", "word", "n").join(parent, "word").join(opened, "before")
+                          .select("before", "word", "n", (F.col("fresh") * F.col("parent")).alias("mass"))
+                          .select("before", "word", "n", tables("n", "mass").alias("tables")), "tables")
+        parent, opened, unseen, top_tables = totals(repeated, top_tables)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for row, token, context in _tokens(batch.column(2), common):
-                token = token.view(np.int64)
-                near = np.minimum(np.searchsorted(known, token), max(0, len(known) - 1))
-                found = known[near] == token if len(known) else np.zeros(len(token), bool)
-                low, n = row[0], row[-1] - row[0] + 1
-                own = row[found] - low
-                sums = [np.bincount(row - low, minlength=n), np.bincount(own, minlength=n),
-                        np.bincount(own, base[near[found]], minlength=n), np.bincount(own, chances[near[found], context[found]], minlength=n)]
-                rest = np.flatnonzero(~found)
-                doc = np.append(ids[low:low + n], ids[row[rest]])
-                pad = np.zeros(len(rest))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.concat_arrays([batch.column(1).slice(low, n), pa.nulls(len(rest), pa.int64())]),
-                     pa.array(np.append(np.zeros(n, np.int64), token[rest]), mask=np.arange(len(doc)) < n),
-                     pa.array(np.append(np.zeros(n, np.int32), context[rest].astype(np.int32))),
-                     *[pa.array(np.append(s, pad).astype(np.int32)) for s in sums[:2]], *[pa.array(np.append(s, pad)) for s in sums[2:]]],
-                    ["row", "doc_id", "word", "context", "n_tokens", "n_known", "base", "own"])
-
-    looked = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        look_up, "row long, doc_id long, word long, context int, n_tokens int, n_known int, base double, own double"), "tokens")
-    rest = looked.where("word is not null").select("row", "word", "context").join(model, "word", "left")
-    place = F.array_position("contexts", F.col("context"))
-    left = F.element_at(F.array(*[F.lit(float(x)) for x in spare]), F.col("context") + 1)
-    own = F.when(place > 0, F.get("chances", (place - 1).cast("int"))).otherwise(left * F.coalesce("parent", F.lit(float(unseen))))
-    rare_sums = rest.groupBy("row").agg(F.count("total").alias("known"), F.sum(F.log10((F.coalesce("total", F.lit(0)) + 0.5) / norm)).alias("b"),
-                                           F.sum(F.log10(own)).alias("o"))
-    return (looked.where("word is null").join(rare_sums, "row", "left")
-            .select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("b", F.lit(0.0))).alias("base_score"),
-                    (F.col("own") + F.coalesce("o", F.lit(0.0))).alias("score")))
+            for row, before, word, n in _pairs(batch.column(2), by_row=True):
+                row = pa.array(row)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(before), pa.array(word), pa.array(n)],
+                                                 ["row", "doc_id", "before", "word", "times"])
+
+    tokens = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        asked, "row long, doc_id long, before long, word long, times long")
+    # what a pair's own customers are worth, less the discount of their tables
+    own = (pairs.where("n = 1").select("before", "word", F.lit(1 - discount).alias("own"))
+           .union(repeated.select("before", "word", F.col("n") - discount * F.col("tables"))))
+    found = tokens.join(own, ["before", "word"], "left").join(opened, "before", "left").join(parent, "word", "left")
+    chance = ((F.coalesce("own", F.lit(0.0)) + F.coalesce("fresh", F.lit(STRENGTH)) * F.coalesce("parent", F.lit(unseen)))
+              / (STRENGTH + F.coalesce("held", F.lit(0))))
+    base = (F.coalesce("total", F.lit(0)) + 0.5) / (total + 0.5 * (size + 1))
+
+    def summed(p: Column) -> Column:
+        return F.sum(F.round(F.log10(p) * UNITS).cast("long") * F.col("times")) / UNITS
+
+    return found.groupBy("row", "doc_id").agg(
+        F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("total").isNull(), 0).otherwise(F.col("times"))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), summed(base).alias("base_score"), summed(chance).alias("score")).drop("row")
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -150,6 +150,15 @@ def test_language_model_beats_word_frequencies(spark):
     assert (got[200].n_tokens, got[201].n_tokens, got[201].n_known, got[202].n_tokens) == (1, 3, 1, 1)
 
 
+def test_language_model_learns_the_successors_of_every_word(spark):
+    # 300 equally common words, each always followed by its own partner
+    r = random.Random(3)
+    texts = [" ".join(f"w{k} next{k}" for k in r.choices(range(300), k=60)) for _ in range(200)]
+    asked = [f"w{k} next{(k + other) % 300}" for other in (0, 7) for k in range(300)]
+    got = {x.doc_id: x.score for x in language_model.scored(table(spark, texts), table(spark, asked)).collect()}
+    assert all(got[k] > got[300 + k] + 1 for k in range(300))
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "https://A.Example.com/en/x?q", "http://www.example.com/en/", "http://example.com", "http://x.net/fr/a#b", "http://notcom/", "ftp://com/"]
     got = {r.page_id: r for r in url_rules.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_rules.RULES).collect()}
