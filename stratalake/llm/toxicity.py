@@ -4,7 +4,8 @@ The lexicon holds words and word stems that mark labelled toxic texts.  It is
 kept as a trie, and one automaton accepts every word within one edit of an
 entry: the Levenshtein automata of all entries, intersected with the trie and
 made deterministic step by step as words are read.  How far a hit is to be
-trusted is learned for every entry, apart for exact and for misspelled hits.
+trusted is learned for every entry, apart for exact and for misspelled hits;
+misspellings that were hardly seen are trusted a little less than the entry.
 A hit that its surroundings show to be quoted counts less than one that is
 meant.
 """
@@ -24,6 +25,7 @@ from stratalake.llm.common import fold, read_table
 _WORD = re.compile(r"[^\W\d_]+")
 FUZZY_LENGTH = 5  # shorter words are one edit away from too much
 QUOTED = 0.35
+MISSPELT = 0.8  # trust in a misspelling that was never seen, as a share of that in the entry itself
 WINDOW = 60
 MIN_TRUST = 0.5  # hits that are right less often say nothing
 _QUOTES = re.compile("[\"“”„«»]")
@@ -76,20 +78,22 @@ class Lexicon:
 
     def find(self, word: str) -> tuple[int, int] | None:
         """(entry, edits) of the best entry for a word, or None."""
-        state, steps = self.begin, self.steps
+        state, steps, near = self.begin, self.steps, None
         for c in word:
             state = steps[state].get(c, -1) if c in steps[state] else self._step(state, c)
             found = self.sets[state]
             if not found:
-                return None
+                return near
             for node, edits in found:
-                if not edits and node in self.stem:
-                    return self.stem[node], 0
+                if node in self.stem:
+                    if not edits:
+                        return self.stem[node], 0
+                    near = min(near or (self.stem[node], 1), (self.stem[node], 1))
         hits = [(edits, self.word[node]) for node, edits in self.sets[state] if node in self.word]
         hits += [(1, self.word[child]) for node, edits in self.sets[state] if not edits
                  for child in self.children[node].values() if child in self.word]
         hits = [(e, k) for e, k in hits if not e or len(self.entries[k]) >= FUZZY_LENGTH]
-        return min(hits)[::-1] if hits else None
+        return min(hits)[::-1] if hits else near
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -145,7 +149,7 @@ def learn_lexicon(labelled: DataFrame, min_places: int = 6, precision: float = 0
     found = {r[0] for r in stems.select("stem").collect()}
     found = {s for s in found if not any(s[:k] in found for k in range(4, len(s)))}
     plain = {r[0] for r in words.where(fits).select("word").collect()}
-    return Lexicon([s + "*" for s in sorted(found)] + sorted(w for w in plain if not any(w[:k] in found for k in (4, 5, 6))))
+    return Lexicon([s + "*" for s in sorted(found)] + sorted(plain))  # misspelt words are told more surely from words than from stems
 
 
 def train_toxicity_model(labelled: DataFrame, sample_rows: int = 6_000) -> ToxicityModel:
@@ -172,7 +176,11 @@ def train_toxicity_model(labelled: DataFrame, sample_rows: int = 6_000) -> Toxic
 
     votes = (labelled.mapInPandas(observe, "entry int, edits int, toxic int, n long").groupBy("entry", "edits")
              .agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum("n").alias("n")).collect())
-    trust = {(v.entry, v.edits): v.bad / (v.n + 2) for v in votes if v.entry >= 0}
+    trust = {(v.entry, 0): v.bad / (v.n + 2) for v in votes if v.entry >= 0 and not v.edits}
+    misspelt = {v.entry: (v.bad, v.n) for v in votes if v.edits}
+    for k, entry in enumerate(lexicon.entries):
+        bad, n = misspelt.get(k, (0, 0))
+        trust[k, 1] = (bad + 2 * MISSPELT * trust.get(lexicon.find(entry.rstrip("*")), 0)) / (n + 2)
     prior = next(((v.bad + 0.5) / (v.n + 10) for v in votes if v.entry < 0), 0.05)
     return ToxicityModel(lexicon, {k: p for k, p in trust.items() if p >= MIN_TRUST}, min(prior, 0.45))
 

@@ -97,6 +97,17 @@ def test_toxicity_catches_misspelt_words_and_spares_quotes(spark):
     assert model.score("he wrote “wretch” on it") < 0.5 and model.score(None) == model.score("") < 0.5
 
 
+def test_toxicity_catches_misspellings_that_training_never_saw(spark):
+    # made-up insults: one word, and one stem with many endings
+    insults = ["wretch"] + [f"grumb{end}" for end in ("le", "ler", "ling", "led", "lers", "ly", "les")]
+    rows = [(f"{made_up(20, k)} {chr(97 + k % 26)}{chr(97 + k // 26)} {insults[k % 8]} {made_up(9, -k)}" if k % 3 else made_up(30, k), int(k % 3 > 0))
+            for k in range(300)]
+    model = toxicity.train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    assert any(e.endswith("*") for e in model.lexicon.entries)
+    assert all(model.score(f"what a {w} that is") > 0.5 for w in ("wretxh", "wrtch", "grxmbling", "grumbbler", "gruxblish"))
+    assert model.score("what a friend that is") < 0.5
+
+
 def test_lexicon_accepts_exactly_words_within_one_edit():
     lexicon = toxicity.Lexicon(["stem*", "grumble", "abc"])
     words = {w for k in range(8) for c in "xg" for w in ("grumble"[:k] + c + "grumble"[k:], "grumble"[:k] + c + "grumble"[k + 1:], "grumble"[:k] + "grumble"[k + 1:])}
