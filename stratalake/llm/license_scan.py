@@ -65,7 +65,8 @@ def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     score) counted in words from 0, empty where there is none.  Phrases are found
     at all their places.  Of a notice, whose words may differ by
     ``1 - alike`` of its length and shift by ``slack``, the best place among
-    neighbouring diagonals counts; score is the share of its words that agree.
+    neighbouring diagonals counts, and of notices that start within ``slack``
+    words the most alike; score is the share of its words that agree.
 
     Null, empty and wordless texts have no words and no spans.  Each row is
     judged by its own text, also where doc_ids are null or repeated; an empty
@@ -113,6 +114,8 @@ def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
                 .withColumn("score", F.when(F.col("exact"), (F.col("span") == F.col("wording")).cast("double")).otherwise(
                     1 - F.levenshtein(_coded(F.col("span"), F.col("wording")), _coded(F.col("wording"), F.col("wording"))) / size))
                 .where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(alike))
+                .withColumn("rival", F.max("score").over(Window.partitionBy("doc", "exact").orderBy("start").rangeBetween(-slack, slack)))
+                .where("score = rival")
                 .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct(
                     F.greatest("start", F.lit(0)).alias("start"), F.size("span").alias("length"), "label", "exact", "score"))).alias("spans")))
     none = F.array().cast("array<struct<start:int,length:int,label:string,exact:boolean,score:double>>")

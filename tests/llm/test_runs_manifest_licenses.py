@@ -119,4 +119,4 @@ def test_edited_notices_are_found(spark):
     got = {g.doc_id: g.spans for g in license_scan.license_spans(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [(s.start, s.length, s.label) for s in got[0]] == [(50, len(edited), "bsd")] and got[0][0].score > 0.85
-    assert got[1] == [] and got[2] == [] and max(got[3], key=lambda s: s.score).label == "gpl-3"
+    assert got[1] == [] and got[2] == [] and [s.label for s in got[3]] == ["gpl-3"]
