@@ -139,9 +139,23 @@ def land_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame, trip
     rows = trips.drop("file_name").join(changed_ids, "file_id")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_year", "batch_month", "file_name").parquet(lake.raw_trips))
+    _empty_replaced(spark, lake, before.join(changed.select(*FILE_KEY), FILE_KEY, "left_semi"))
     incoming.write.mode("append").parquet(lake.deliveries)
 
 
+def _empty_replaced(spark: SparkSession, lake: Lake, replaced: DataFrame) -> None:
+    """Empties the raw folders that still hold a replaced delivery, as its correction had no rows to write there."""
+    batches = [tuple(r) for r in replaced.select(*BATCH).distinct().collect()]
+    if not batches:
+        return
+    raw = spark.read.parquet(lake.raw_trips)
+    left = (raw.where(batch_filter(batches)).select("file_id", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+            .join(replaced.select(F.col("landed_file_id").alias("file_id")), "file_id", "left_semi").select("folder").distinct())
+    for row in left.collect():
+        folder = spark.sparkContext._jvm.java.net.URI(row["folder"]).getPath() if "%" in row["folder"] else row["folder"]
+        spark.createDataFrame([], raw.drop(*FILE_KEY).schema).write.mode("overwrite").parquet(folder)
+
+
 def landed_state(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per (batch, file name) in the raw layer: landed delivery, its rows and delivery counts."""
     state = latest_parquet_deliveries(spark.read.parquet(lake.deliveries))
@@ -239,9 +253,8 @@ def validate_silver(spark: SparkSession, lake: Lake, batches: list[Batch], stric
 
 def load_fact(spark: SparkSession, lake: Lake, batches: list[Batch], mode: str = "replace",
               silver: DataFrame | None = None) -> dict[Batch, int]:
-    """Loads stored silver batches (or a given silver DataFrame) into the gold fact."""
-    if silver is None:
-        silver = spark.read.parquet(lake.silver).where(batch_filter(batches))
+    """Loads stored silver batches (or a given silver DataFrame, filtered to them) into the gold fact."""
+    silver = (spark.read.parquet(lake.silver) if silver is None else silver).where(batch_filter(batches))
     return load_batches(spark, silver, lake.table("fact_trip"), lake.gold("fact_trip"), batches, mode)
 
 

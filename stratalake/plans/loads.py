@@ -97,8 +97,9 @@ def fact_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, "fact_trip_load", source_dir)
     batches, _ = _land_and_silver(spark, lake, source_dir)
     jobs.validate_silver(spark, lake, batches, strict=True)
+    silver = spark.read.parquet(lake.silver)
     for batch in batches:
-        jobs.load_fact(spark, lake, [batch])
+        jobs.load_fact(spark, lake, [batch], silver=silver)
     return jobs.read_fact(spark, lake).select(*FACT_COLUMNS)
 
 

@@ -205,5 +205,10 @@ def load_batches(spark: SparkSession, df: DataFrame, table: str, path: str, batc
         counted = df.where(batch_filter(batches)).observe(obs, *per_batch_counts(batches, "n"))
         counted.write.mode("append").partitionBy(*BATCH).parquet(path)
         written = {(y, m): int(obs.get[f"n_{y}_{m}"]) for y, m in batches}
-    register_table(spark, table, path, BATCH)
+    if known:  # the other batches are in the catalog already
+        parts = " ".join(f"PARTITION (batch_year = {y}, batch_month = {m})" for y, m in batches)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+        spark.catalog.refreshTable(table)
+    else:
+        register_table(spark, table, path, BATCH)
     return written
