@@ -70,7 +70,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
     ``nodes`` has ``id``; ``links`` has ``a``, ``b`` (each undirected link
     once).  Every node takes the smallest label among itself and its
     neighbours until nothing changes; the label is the smallest id in the
-    component.  Returns (id, component).
+    component.  Returns (id, comp).
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)

@@ -11,7 +11,7 @@ STAR_LABELS = ["weekday_name", "payment_name", "pickup_borough", "pickup_zone",
                "dropoff_borough", "dropoff_zone", "dropoff_service_zone"]
 
 
-def _one_row_per_key(dim: DataFrame, key: str) -> DataFrame:
+def one_row_per_key(dim: DataFrame, key: str) -> DataFrame:
     """Guards the join against a dimension with a repeated id: the smallest row wins."""
     others = [c for c in dim.columns if c != key]
     if not others:
@@ -27,11 +27,11 @@ def star(fact: DataFrame, dim_weekday: DataFrame, dim_paymenttype: DataFrame,
     dimension row gets null labels.  Weekdays and payment types are seven and
     six codes, so they are broadcast; for zones Spark decides by size.
     """
-    weekday = F.broadcast(_one_row_per_key(
+    weekday = F.broadcast(one_row_per_key(
         dim_weekday.select("pickup_weekday", F.col("description").alias("weekday_name")), "pickup_weekday"))
-    payment = F.broadcast(_one_row_per_key(
+    payment = F.broadcast(one_row_per_key(
         dim_paymenttype.select("payment_type", F.col("description").alias("payment_name")), "payment_type"))
-    location = _one_row_per_key(dim_location.select("locationId", "borough", "zone", "service_zone"),
+    location = one_row_per_key(dim_location.select("locationId", "borough", "zone", "service_zone"),
                                 "locationId")
     pickup = location.select(F.col("locationId").alias("pickup_locationId"),
                              F.col("borough").alias("pickup_borough"),

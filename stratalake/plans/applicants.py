@@ -12,10 +12,18 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratalake.operators.transforms import dedup_rows, drop_incomplete, preview, row_count, text_order
 
 
+#: Types of the export's columns where it is delivered in one fixed form.
+FIXED_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in [
+    ("applicant_id", T.StringType()), ("full_name", T.StringType()), ("date_of_birth", T.DateType()), ("gender", T.StringType()),
+    ("email", T.StringType()), ("phone", T.StringType()), ("province_code", T.StringType()), ("programme_code", T.StringType()),
+    ("exam_score", T.DoubleType()), ("priority_group", T.StringType()), ("submitted_at", T.TimestampNTZType()), ("note", T.StringType())]])
+
+
 def applicants_row_count(applicants: DataFrame) -> DataFrame:
     """Rows of the export as read, repeats and incomplete rows included."""
     return row_count(applicants, "n_rows")
