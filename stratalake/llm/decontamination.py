@@ -34,9 +34,14 @@ def words(text: str) -> Column:
     return _runs(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def _folded(text: str | Column) -> Column:
+    """All letters in lower case.  Only a capital sigma has a small form that depends on what stands around it."""
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+
+
 def _folded_words(text: str) -> Column:
     """The same runs with all letters in lower case: quicker, and equal wherever ``words`` are equal."""
-    return _runs(F.lower(text))
+    return _runs(_folded(F.col(text)))
 
 
 def _pairs(w: str | Column) -> Column:
@@ -66,7 +71,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> Data
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     doc = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc")  # tells texts under one id apart
     folded = docs.select(doc, _folded_words("text").alias("w"))
-    pairs = staged(windows.select("item_id", "window", F.posexplode(_pairs(F.transform("window", F.lower)))
+    pairs = staged(windows.select("item_id", "window", F.posexplode(_pairs(F.transform("window", _folded)))
                                   .alias("place", "pair"), F.pmod(F.xxhash64("window"), F.lit(blocks)).alias("block"))
                    .where((F.col("place") < F.size("window") - 1) | (F.size("window") == 1)), "pairs")
     alone = pairs.where(F.size("window") == 1).limit(1).count() > 0

@@ -9,7 +9,6 @@ more texts would not change them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from stratalake.llm.common import fold, read_table
 BITS = 14
 BUCKETS = 1 << BITS
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PLACE = np.array([2246822519, 3266489917, 668265263], np.uint32)  # odd multipliers, one for each place
 
 
@@ -56,7 +54,7 @@ class LanguageModel:
         self.labels, self.idf, self.weights, self.temperature = labels, idf, weights, temperature
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.labels or not _LETTER.search(text):
+        if not text or not self.labels or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         at, value = _weighted(_counts(text), self.idf)
         p = _softmax(value @ self.weights[at] / self.temperature)
@@ -100,6 +98,8 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> La
 
     About ``sample_per_language`` texts of each language, drawn by a hash of
     the text, fit the weights; a fifth of them fit the temperature instead.
+    Copies of a drawn text count once.  An empty table gives a model that
+    knows no language.
     """
     known = docs.select("text", "lang").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
 
@@ -109,6 +109,8 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> La
             for text, lang in zip(frame["text"], frame["lang"]):
                 total += _counts(text) > 0
                 seen[lang] = seen.get(lang, 0) + 1
+        if not seen:  # a part of the table without labelled texts
+            return
         at = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": [*at, *[-1] * len(seen)], "lang": [*[None] * len(at), *seen], "n": [*total[at], *seen.values()]})
 
@@ -128,12 +130,12 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> La
     draw = (F.xxhash64("text", F.lit(7)) / 2.0 ** 64 + 0.5)
 
     def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f for f in frames if len(f)):
             rows = [_weighted(_counts(text), idf) for text in frame["text"]]
             yield pd.DataFrame({"lang": frame["lang"], "at": [a.astype(np.int32).tobytes() for a, _ in rows],
                                 "value": [v.astype(np.float32).tobytes() for _, v in rows]})
 
-    drawn = known.where(draw < share[F.col("lang")]).mapInPandas(weigh, "lang string, at binary, value binary").collect()
+    drawn = known.where(draw < share[F.col("lang")]).dropDuplicates(["text", "lang"]).mapInPandas(weigh, "lang string, at binary, value binary").collect()
     code = {k: i for i, k in enumerate(labels)}
     rows = sorted(((bytes(r.at), bytes(r.value), code[r.lang]) for r in drawn))  # the same order however the table is split
     rows = [(np.frombuffer(a, np.int32), np.frombuffer(v, np.float32), k) for a, v, k in rows]
@@ -156,7 +158,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[..., Colu
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (its probability) of every row of ``docs``."""
+    """doc_id, lang_pred and score (its probability) of every row of ``docs``, also where ids are null or repeated."""
     return docs.select("doc_id", language_of(docs.sparkSession, model)("text").alias("found")).select("doc_id", "found.*")
 
 

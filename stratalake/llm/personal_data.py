@@ -31,10 +31,14 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_AT, _DOT = r"(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20)", r"(?:\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)"
+_AT, _DOT = r"\x20?[(\[]at[)\]]\x20?", r"(?:\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)"
+_NAME = "[A-Za-z0-9-]++"
 LOOSE = {
-    "email": rf"(?<![{_LOCAL}])[{_LOCAL}]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
-    "phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    # either sign may be spelt out; a bare "at" counts only where a dot is spelt out too
+    "email": rf"(?<![{_LOCAL}])[{_LOCAL}]++(?:{_AT}{_NAME}(?:(?:{_DOT}|\.){_NAME})++|(?:@|\x20at\x20){_NAME}(?:{_DOT}{_NAME})++)",
+    # ten digits in groups of 3, 3 and 4, and the national forms of Germany, France and Spain
+    "phone": r"(?<![0-9+.,/-])(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|0[0-9]{2,4}[\x20/-][0-9]{5,8}"
+             r"|0[1-9](?:[\x20.][0-9]{2}){4}|[679][0-9]{2}\x20[0-9]{3}\x20[0-9]{3})(?![0-9.,/-]?[0-9])",
 }
 #: Common top-level domains, for the gazetteer's vote on addresses.
 DOMAINS = "com org net edu gov int io co info biz eu uk de fr es it nl ch at be pt pl se ru cn jp in br au ca us"
@@ -44,8 +48,16 @@ CUES = {"email": "mail|contact|write|schreib|écri|correo", "ip": r"\bip\b|addre
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+#: Matches whose places are summed up at once.  An array that grows by one is copied each time, so it must stay short.
+RUN = 128
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Matches of a pattern with their place in code points and up to 40 characters before them."""
+    """Matches of a pattern with their place in code points and up to 40 characters before them.
+
+    Places are counted within runs of matches first and then moved by the
+    length of all earlier runs.
+    """
     step = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                       lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
@@ -56,7 +68,20 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.when(x["hit"].isNull(), done).otherwise(
             F.struct((start + F.length(x["hit"])).alias("at"), F.concat(done["out"], F.array(span)).alias("out")))
 
-    return F.aggregate(step, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out")), add, lambda done: done["out"])
+    none = F.array().cast(_SPAN)
+
+    def placed(steps: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / RUN).cast("int")), lambda k: F.aggregate(
+            F.slice(steps, k * RUN + 1, F.lit(RUN)), F.struct(F.lit(0).alias("at"), none.alias("out")), add))
+
+    def moved(runs: Column) -> Column:
+        before = F.aggregate(runs, F.array(F.lit(0)), lambda done, run: F.concat(done, F.array(F.element_at(done, -1) + run["at"])))
+        return F.transform(F.arrays_zip(runs.alias("run"), before.alias("by")), lambda x: F.transform(x["run"]["out"], lambda s: F.struct(
+            (s["start"] + x["by"]).alias("start"), (s["end"] + x["by"]).alias("end"), s["value"].alias("value"), s["before"].alias("before"))))
+
+    # transform() over an array of one element computes the element once
+    once = lambda made, use: F.element_at(F.transform(F.array(made), use), 1)
+    return F.coalesce(F.flatten(F.filter(once(once(step, placed), moved), lambda r: r.isNotNull())), none)
 
 
 def _of(function: Callable, *first) -> Callable[[Column], Column]:
@@ -95,7 +120,7 @@ def _gazetteer(kind: str, value: Column) -> Column:
         return ~value.rlike(r"^(0|127|255)\.")
     if kind == "card":
         return value.rlike("^[3-6]")
-    return F.right(_digits(value), F.lit(10)).rlike("^[2-9]")
+    return F.right(_digits(value), F.lit(10)).rlike("^(0[1-9]|[2-9])")
 
 
 def _votes(kind: str, strict: bool, span: Column) -> Column:
@@ -158,11 +183,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     doc_id, one array of proven spans for each kind (start and end in code
     points, value, text before) and ``added``, the candidates (kind, start,
     end) that the classifier accepts and that meet no proven span.  Null and
-    empty texts have no spans.
+    empty texts have no spans.  Each row is judged by its own text, also where
+    ids are null or repeated; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     holds = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
-    loose_holds = {"email": F.contains(text, F.lit("dot")), "phone": text.rlike("[0-9]{3}[ .-][0-9]{4}")}
+    loose_holds = {"email": text.rlike(r"[(\[]at[)\]]|dot"), "phone": text.rlike("[0-9][ ./-][0-9]{2}")}
     none = F.array().cast(_SPAN)
 
     def found(patterns: dict[str, str], kind: str, when: dict[str, Column]) -> Column:
