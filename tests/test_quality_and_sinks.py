@@ -94,3 +94,24 @@ def test_overwrite_table_keeps_schema(spark, scratch_dir):
         overwrite_table(spark, spark.createDataFrame([(1, "a", 1)], "k int, d string, e int"), table, path)
     register_table(spark, table, path)
     assert spark.table(table).count() == 2
+
+
+def test_batches_are_published_in_one_step(spark, scratch_dir):
+    from stratalake.sinks.versions import create_versioned_table, publish_batches, stage_batches
+
+    def rows(*values):
+        return spark.createDataFrame([(v, 2024, m) for v, m in values], "v int, batch_year int, batch_month int")
+
+    def seen():
+        return sorted((r.v, r.batch_month) for r in spark.table("gold.versions_case").collect())
+
+    january, both = [(2024, 1)], [(2024, 1), (2024, 2)]
+    create_versioned_table(spark, "gold.versions_case", scratch_dir, rows((0, 0)))
+    publish_batches(spark, "gold.versions_case", stage_batches(rows((1, 1), (2, 2)), scratch_dir, both), both)
+    version = stage_batches(rows((7, 1), (8, 1)), scratch_dir, january)
+    create_versioned_table(spark, "gold.versions_case", scratch_dir, rows((0, 0)))
+    assert seen() == [(1, 1), (2, 2)]
+    publish_batches(spark, "gold.versions_case", version, january)
+    assert seen() == [(2, 2), (7, 1), (8, 1)]
+    publish_batches(spark, "gold.versions_case", stage_batches(rows(), scratch_dir, january), january)
+    assert seen() == [(2, 2)]
