@@ -16,8 +16,7 @@ def brute_runs(w, least=6, times=4):
             while b + q < n and w[b] == w[b + q]:
                 b += 1
             length = b - a + q
-            smallest = all(any(w[i] != w[i + p] for i in range(a, a + length - p)) for p in range(1, q))
-            if b > a and length >= max(least, times * q) and smallest:
+            if length >= max(least, times * q) and all(any(w[i] != w[i + p] for i in range(a, a + length - p)) for p in range(1, q)):
                 out.append((a, length, q))
             a = b + 1
     return sorted(out, key=lambda r: (r[0], r[2]))
