@@ -11,7 +11,7 @@ last sweep left them.  Only the number of their tables matters to the model,
 so this number is drawn.  A token's probability is averaged over the sweeps
 after the first.
 
-Tokens stay in parts of a few million.  A part asks for the counts of its
+Tokens stay in parts of about two million.  A part asks for the counts of its
 distinct pairs of words, and in each sweep for the totals of its distinct
 words; hash ranges add up what the parts hold and answer each of them.  The
 draws depend only on totals and on the hash of a pair, so all parts that hold
@@ -33,8 +33,8 @@ from stratalake.llm.common import fold, mix, read_table, staged, text_slices, wo
 SWEEPS = 3
 STRENGTH = 1.0
 END = np.uint64(1)  # the end of a text counts as a token, and stands before the first word of a text
-PART_TOKENS = 1 << 22  # tokens of a part, unless a single text has more
-RANGE_KEYS = 1 << 21  # keys that a hash range adds up, on average
+PART_TOKENS = 1 << 21  # tokens of a part, unless a single text has more
+RANGE_KEYS = 1 << 20  # keys that a hash range adds up, on average
 EXACT = 64  # customers up to which the number of tables is drawn from its exact law
 
 PARTS = "part long, size long, doc_ids array<long>, learn binary, asked binary, lengths binary, words binary, tokens binary"
