@@ -186,8 +186,9 @@ def stratified_trip_sample(star_rows: DataFrame, fraction: float = 0.01, seed: i
 
     The draw is a hash of the seed and the row's values, so each stratum keeps
     its share within binomial error, without counts or a shuffle, and the same
-    seed gives the same rows however the input is split.  Exact copies of a
-    row stay or go together.
+    seed gives the same rows however the input is split.  Rows that agree in
+    every column stay or go together, so exact copies need a column that tells
+    them apart.
     """
     draw = F.xxhash64(F.lit(seed), *star_rows.columns) / 2.0 ** 64 + 0.5
     return star_rows.where(draw < fraction).select(*STRATIFIED_SAMPLE_COLUMNS)

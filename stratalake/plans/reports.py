@@ -116,7 +116,11 @@ def approx_trip_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stratified_trip_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.stratified_trip_sample(star_trips(spark, source_dir))
+    """Independent one-percent draw within each pickup borough; a row's place in its file tells exact copies apart."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    raw = current_raw_trips(trip_rows(spark, source_dir).withColumn("row_place", place), manifest(spark, source_dir))
+    trips = silver_transform(raw, carry=[*BATCH_COLUMNS, "row_place"])
+    return marts.stratified_trip_sample(star(trips, dim_weekday(spark), dim_paymenttype(spark), dim_location(spark, source_dir)))
 
 
 def borough_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalake.operators.graph import connected_components
-from stratalake.plans import analytics, jobs, loads, marts
+from stratalake.plans import analytics, jobs, loads, marts, reports
 from stratalake.sinks.tables import batch_filter
 from stratalake.sources.deliveries import PARQUET_CONTENT, read_table
 
@@ -61,6 +61,16 @@ def test_sample_does_not_depend_on_splits(spark):
     assert first == {r[0] for r in marts.stratified_trip_sample(rows.repartition(7)).collect()} and 20 < len(first) < 90
 
 
+def test_sample_draws_exact_copies_singly(spark, sf001, scratch_dir):
+    for name in ("trip_files", "taxi_zones"):
+        read_table(spark, sf001, name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    kept = reports.fact(spark, sf001).where("payment_type = 1").limit(1).first()
+    one = reports.current_raw(spark, sf001).where((F.col("lpep_pickup_datetime") == kept.pickup_datetime) & (F.col("PULocationID") == kept.pickup_locationId)).limit(1)
+    one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20000)))).drop("n").repartition(3).write.parquet(f"{scratch_dir}/green_trips.parquet")
+    sizes = [reports.stratified_trip_sample(spark, scratch_dir).count() for _ in range(2)]
+    assert sizes[0] == sizes[1] and 140 <= sizes[0] <= 260
+
+
 def test_session_of_another_zone_reads_utc(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     read_table(spark, sf001, "green_trips")
