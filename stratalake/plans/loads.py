@@ -133,15 +133,18 @@ def apply_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replays all deliveries in arrival order, in one run or more per calendar month of arrival.
 
     A file name that arrives again in the same month starts a further run, so
-    every delivery is landed and loaded.  Each run reloads every batch whose raw files changed, from raw through silver
-    into the fact, replacing the batch.  Error bodies change nothing.
+    every delivery is landed and loaded, none before an earlier one.  Each run
+    reloads every batch whose raw files changed, from raw through silver into
+    the fact, replacing the batch.  Error bodies change nothing.
     Returns the fact after the last run.
     """
     lake = _lake(spark, "apply_redeliveries", source_dir)
     deliveries, trips, zones = _inputs(spark, source_dir)
     arrival = Window.partitionBy("month", *jobs.FILE_KEY).orderBy("delivered_at", "file_id")
+    month = Window.partitionBy("month").orderBy("delivered_at", "file_id")  # one row per delivered file meets here
     deliveries = (deliveries.withColumn("month", F.date_trunc("month", "delivered_at"))
-                  .withColumn("turn", F.row_number().over(arrival)))
+                  .withColumn("again", F.row_number().over(arrival) > 1)
+                  .withColumn("turn", F.count_if("again").over(month)).drop("again"))
     waves = deliveries.select("month", "turn").distinct().orderBy("month", "turn").collect()
     jobs.land_zone_lookup(spark, lake, zones)
     for wave in waves:
