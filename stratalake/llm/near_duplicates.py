@@ -11,9 +11,10 @@ the full shingle sets decide.
 
 No step gathers a group of unknown size.  A bucket is tied to two of its
 members, chosen differently in every band, instead of pairing all; a large
-family is dealt into parts of bounded size that share a few hub documents, and
-documents that stay apart from the family's largest class are then held
-against every part.
+family is dealt into parts of bounded size that share a few hub documents.
+Links between classes of different parts are found by rare shingles: two texts
+can reach the threshold only if they share one of their rarest, so pages that
+have a template in common, but little else, are never held against each other.
 """
 
 from __future__ import annotations
@@ -120,6 +121,67 @@ def _exact_links(placed: DataFrame, texts: DataFrame, width: int, percent: int)
     return rows.groupBy("family", "part", "against").applyInArrow(confirm, "a long, b long")
 
 
+def _rarest_shingles(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of every member, with their place in an order that a whole family shares.
+
+    The family's hubs, present in each of its parts, tell common shingles from
+    rare ones.  Any order would give right results; this one leaves the
+    shingles of a template to the end, which is not kept.
+    """
+
+    def prefixes(table: pa.Table) -> pa.Table:
+        sets = [s for _, s in shingle_sets(table.column("text").combine_chunks(), width)]
+        is_hub = table.column("is_hub").to_pylist()
+        common, times = np.unique(np.concatenate([s for s, h in zip(sets, is_hub) if h]), return_counts=True)
+        salt = mix(table.column("family").to_numpy()[:1].view(np.uint64))
+        member = [i for i, h in enumerate(is_hub) if not h]
+        keys = []
+        for i in member:
+            at = np.minimum(np.searchsorted(common, sets[i]), len(common) - 1)
+            seen = np.where(common[at] == sets[i], times[at], 0)
+            n = len(sets[i])
+            keys.append(sets[i][np.argsort(seen, kind="stable")[:n + 1 + -percent * n // 100]])
+        counts = [len(k) for k in keys]
+        return pa.table({
+            "key": mix(np.concatenate(keys or [np.zeros(0, np.uint64)]) ^ salt).view(np.int64),
+            "place": np.concatenate([np.arange(c) for c in counts] or [np.zeros(0, np.int64)]).astype(np.int32),
+            "n": np.repeat([len(sets[i]) for i in member], counts).astype(np.int32),
+            "doc_id": np.repeat(table.column("doc_id").to_numpy()[member], counts),
+            "class": np.repeat(np.array([table.column("class")[i].as_py() for i in member], np.int64), counts)})
+
+    rows = texts.join(placed, "doc_id").select("family", "part", "doc_id", "class", "is_hub", "text")
+    return rows.groupBy("family", "part").applyInArrow(prefixes, "key long, place int, n int, doc_id long, class long")
+
+
+def _links_between_classes(rare: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of different classes, confirmed on their full shingle sets.
+
+    The smaller text of a link shares one of its first n - 2t/(1+t) n + 1
+    shingles with the larger one, and what follows the first shared shingle
+    must suffice for the overlap that the threshold t asks for.
+    """
+    held = rare.select("key", "class").distinct()
+    meet = held.join(held.select("key", F.col("class").alias("other")), "key").where("class <> other")
+    y = (rare.where(F.expr(f"place * {100 + percent}L <= n * {100 - percent}L")).withColumnRenamed("class", "other").alias("y"))
+    pairs = staged(rare.join(meet, ["key", "class"]).alias("x").join(y, F.expr(f"""
+        x.key = y.key and x.other = y.other and (y.n < x.n or y.n = x.n and y.doc_id < x.doc_id)
+        and {percent}L * x.n <= 100L * y.n
+        and {100 + percent}L * least(x.n - x.place, y.n - y.place) >= {percent}L * (x.n + y.n)"""))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s.view(np.int64) for _, s in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = staged(texts.join(ends, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>"), "full")
+    both = F.size(F.array_intersect("p", "q"))
+    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("p")), "a")
+            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("q")), "b")
+            .where(100 * both >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
     """Class of every document, linking those whose shingle sets overlap by ``percent`` of their union.
 
@@ -176,23 +238,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     placed = dealt.select("family", "part", "doc_id", one).union(hub.select("family", "part", "doc_id", one)).distinct()
     sure = staged(_exact_links(placed, texts, width, percent), "exact")
 
-    # What a large family leaves apart from its largest class is held against all its parts.
+    # Classes of a large family that lie in different parts may still be linked.
     if sizes.where("parts > 1").limit(1).count():
-        label = components(sure).withColumnRenamed("id", "doc_id")
-        large = staged(dealt.where("parts > 1").join(label, "doc_id", "left")
-                       .withColumn("component", F.coalesce("component", "doc_id")), "large")
-        main = (large.groupBy("family", "component").count().groupBy("family")
-                .agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-        rest = large.join(main, "family").where("component <> main").select("family", "doc_id", "parts")
-        groups = rest.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCS).cast("int").alias("groups"))
-        rest = (rest.join(groups, "family")
-                .select("family", "doc_id", "parts", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("groups")) + 1)
-                        .cast("int").alias("against")))
-        again = (rest.select("family", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "doc_id", "against")
-                 .union(large.join(groups, "family").select(
-                     "family", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), "doc_id",
-                     F.explode(F.sequence(F.lit(1), F.col("groups"))))).distinct())
-        sure = sure.union(staged(_exact_links(again, texts, width, percent), "exact"))
+        classes = components(sure).withColumnRenamed("id", "doc_id")
+        large = (dealt.where("parts > 1").join(classes, "doc_id", "left")
+                 .select("family", "part", "doc_id", F.coalesce("component", "doc_id").alias("class")))
+        apart = large.groupBy("family").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        members = large.join(apart, "family", "left_semi").withColumn("is_hub", F.lit(False))
+        hub = hub.join(apart, "family", "left_semi").withColumn("class", F.lit(None).cast("long")).withColumn("is_hub", F.lit(True))
+        rare = staged(_rarest_shingles(members.unionByName(hub), texts, width, percent), "rare")
+        sure = sure.union(staged(_links_between_classes(rare, texts, width, percent), "exact"))
     label = components(sure)
 
     return (signed.select("doc_id", *same).join(first, same, "left")

@@ -54,6 +54,20 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_pages_of_one_template_are_not_held_against_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_DOCS", 16)
+    confirmed = []
+    staged = near_duplicates.staged
+    monkeypatch.setattr(near_duplicates, "staged", lambda df, label: (confirmed.append(staged(df, label)) or confirmed[-1])
+                        if label == "pairs" else staged(df, label))
+    template = made_up(200, 1, 10 ** 6)
+    texts = [f"{template} {made_up(45, 100 + k, 10 ** 6)}" for k in range(200)]  # at 0.69 of each other
+    texts += [edited(texts[k], 1, k) for k in range(0, 200, 10)]  # each a link between two pages, in any parts
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: i if i < 200 else 10 * (i - 200) for i in range(220)}
+    assert confirmed[0].count() <= 20
+
+
 def test_windows_of_benchmark_items(spark):
     item = made_up(20, 3)
     texts = [None, "", item.upper() + " tail", "x " * 400 + item, "start " + " ".join(item.split()[:12]), "lone solo lone", "É é " + item]
