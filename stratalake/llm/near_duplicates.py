@@ -153,21 +153,43 @@ def _rarest_shingles(placed: DataFrame, texts: DataFrame, width: int, percent: i
     return rows.groupBy("family", "part").applyInArrow(prefixes, "key long, place int, n int, doc_id long, class long")
 
 
-def _links_between_classes(rare: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of different classes, confirmed on their full shingle sets.
+def _meeting_classes(rare: DataFrame, percent: int) -> DataFrame:
+    """Classes (class, other) that may hold a link, by the shingle ``key`` they share, with the likeliest ends a and b of one.
 
     The smaller text of a link shares one of its first n - 2t/(1+t) n + 1
     shingles with the larger one, and what follows the first shared shingle
     must suffice for the overlap that the threshold t asks for.
     """
-    held = rare.select("key", "class").distinct()
-    meet = held.join(held.select("key", F.col("class").alias("other")), "key").where("class <> other")
-    y = (rare.where(F.expr(f"place * {100 + percent}L <= n * {100 - percent}L")).withColumnRenamed("class", "other").alias("y"))
-    pairs = staged(rare.join(meet, ["key", "class"]).alias("x").join(y, F.expr(f"""
+    rest = F.col("n") - F.col("place")
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key", "class").agg(F.max(rest).alias("rest"), F.min("n").alias("low"), F.max("n").alias("high"),
+                                                F.max_by("doc_id", F.struct(rest, "doc_id")).alias("best"))
+
+    return (held(rare).alias("x").join(held(rare.where(_in_smaller_text(percent))).alias("y"), F.expr(f"""
+        x.key = y.key and x.class <> y.class and {percent}L * x.low <= 100L * y.high
+        and {100 + percent}L * least(x.rest, y.rest) >= {percent}L * (x.low + y.low)"""))
+        .select("x.key", "x.class", F.col("y.class").alias("other"), F.col("x.best").alias("a"), F.col("y.best").alias("b")))
+
+
+def _in_smaller_text(percent: int):
+    return F.expr(f"place * {100 + percent}L <= n * {100 - percent}L")
+
+
+def _candidates(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of documents of different classes that may be linked."""
+    x = rare.join(_meeting_classes(rare, percent).select("key", "class", "other"), ["key", "class"]).alias("x")
+    y = rare.where(_in_smaller_text(percent)).withColumnRenamed("class", "other").alias("y")
+    return x.join(y, F.expr(f"""
         x.key = y.key and x.other = y.other and (y.n < x.n or y.n = x.n and y.doc_id < x.doc_id)
         and {percent}L * x.n <= 100L * y.n
-        and {100 + percent}L * least(x.n - x.place, y.n - y.place) >= {percent}L * (x.n + y.n)"""))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs")
+        and {100 + percent}L * least(x.n - x.place, y.n - y.place) >= {percent}L * (x.n + y.n)""")).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose full shingle sets reach the threshold."""
+    pairs = staged(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +269,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
         members = large.join(apart, "family", "left_semi").withColumn("is_hub", F.lit(False))
         hub = hub.join(apart, "family", "left_semi").withColumn("class", F.lit(None).cast("long")).withColumn("is_hub", F.lit(True))
         rare = staged(_rarest_shingles(members.unionByName(hub), texts, width, percent), "rare")
-        sure = sure.union(staged(_links_between_classes(rare, texts, width, percent), "exact"))
+        # First the likeliest pair of any two classes, then all pairs of those that are still apart.
+        sure = sure.union(staged(_linked(_meeting_classes(rare, percent).select("a", "b"), texts, width, percent), "exact"))
+        classes = components(sure).withColumnRenamed("id", "doc_id")
+        rare = staged(rare.drop("class").join(classes, "doc_id", "left")
+                      .withColumn("class", F.coalesce("component", "doc_id")).drop("component"), "rare")
+        sure = sure.union(staged(_linked(_candidates(rare, percent), texts, width, percent), "exact"))
     label = components(sure)
 
     return (signed.select("doc_id", *same).join(first, same, "left")

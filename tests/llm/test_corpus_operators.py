@@ -65,7 +65,7 @@ def test_pages_of_one_template_are_not_held_against_each_other(spark, monkeypatc
     texts += [edited(texts[k], 1, k) for k in range(0, 200, 10)]  # each a link between two pages, in any parts
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
     assert got == {i: i if i < 200 else 10 * (i - 200) for i in range(220)}
-    assert confirmed[0].count() <= 20
+    assert sum(pairs.count() for pairs in confirmed) <= 20
 
 
 def test_windows_of_benchmark_items(spark):
