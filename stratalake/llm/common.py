@@ -117,8 +117,8 @@ def word_hashes(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarr
             start, np.diff(np.append(start, len(data))))])
     turn = place >> 6
     value = _BYTE[data] * _MULT[place & 63]
-    if turn.any():  # words of more than 64 bytes
-        value *= mix(turn.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+    if turn.any():  # words of more than 64 bytes; the factor of the first 64 is 1, so shorter words hash alike beside them
+        value *= mix(turn.astype(np.uint64)) | np.uint64(1)
     value[~word] = 0
     return mix(np.add.reduceat(value, start)), np.searchsorted(start, off)
 

@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratalake.llm import language_model
+from stratalake.llm.common import text_slices, word_hashes
 
 
 def tokens(text):
@@ -42,6 +44,17 @@ def test_counts_and_base_scores_for_parts_of_any_size(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])  # parts that share a pair seat it alike
 
 
+def test_words_hash_alike_beside_long_words():
+    """Texts are hashed in slices; a word must count as the same one whether or not its slice holds a long word or gap."""
+    def first_words(text):
+        (_, data, off), = text_slices(pa.array([text]))
+        return word_hashes(data, off)[0][:2].tolist()
+
+    alone = first_words("The cat")
+    assert first_words("the cat " + "x" * 90) == first_words("the cat" + " " * 90) == alone
+    assert len({*alone, *first_words("x" * 64 + " " + "x" * 65), *first_words("x" * 128 + " " + "x" * 129)}) == 6
+
+
 def test_empty_tables(spark):
     rows = spark.createDataFrame([(1, "some words"), (None, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in language_model.scored(rows.limit(0), rows).collect()}
