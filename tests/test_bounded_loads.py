@@ -31,3 +31,8 @@ def test_redeliveries_are_applied_in_few_runs(spark, sf001, monkeypatch):
     assert sum(r[2] for r in landed) == reports.manifest(spark, sf001).count() and len(landed) <= 8
     want = reports.fact(spark, sf001).select(*got.columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_unchanged_files_are_not_grouped_row_by_row(spark, sf001):
+    plan = reports.late_delivery_impact(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(vendor_id" in plan
