@@ -36,3 +36,7 @@ def test_redeliveries_are_applied_in_few_runs(spark, sf001, monkeypatch):
 def test_unchanged_files_are_not_grouped_row_by_row(spark, sf001):
     plan = reports.late_delivery_impact(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "struct(vendor_id" in plan
+
+
+def test_equal_rows_are_grouped_after_an_even_deal(spark, sf001):
+    assert "RebalancePartitions" in reports.duplicate_raw_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
