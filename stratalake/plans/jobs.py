@@ -137,7 +137,8 @@ def land_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame, trip
     if path_exists(spark, lake.quarantine):  # after a stop, some may be there already
         errors = errors.join(spark.read.parquet(lake.quarantine).select("file_id"), "file_id", "left_anti")
     errors.write.mode("append").parquet(lake.quarantine)
-    rows = trips.drop("file_name").join(changed_ids, "file_id")
+    # the rows of a file meet in one task, or in several of bounded size if they are many
+    rows = trips.drop("file_name").join(changed_ids, "file_id").hint("rebalance", *FILE_KEY)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_year", "batch_month", "file_name").parquet(lake.raw_trips))
     _empty_replaced(spark, lake, before.join(changed.select(*FILE_KEY), FILE_KEY, "left_semi"))

@@ -33,6 +33,14 @@ def test_redeliveries_are_applied_in_few_runs(spark, sf001, monkeypatch):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_a_landed_file_is_stored_in_one_piece(spark, sf001, scratch_dir):
+    lake = jobs.Lake(scratch_dir)
+    trips = reports.trip_rows(spark, sf001).repartition(6)
+    jobs.land_deliveries(spark, lake, reports.manifest(spark, sf001), trips)
+    pieces = spark.read.parquet(lake.raw_trips).groupBy("file_id").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert pieces.agg(F.max("n")).first()[0] == 1
+
+
 def test_unchanged_files_are_not_grouped_row_by_row(spark, sf001):
     plan = reports.late_delivery_impact(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "struct(vendor_id" in plan
