@@ -150,14 +150,20 @@ def _empty_replaced(spark: SparkSession, lake: Lake, replaced: DataFrame) -> Non
     batches = [tuple(r) for r in replaced.select(*BATCH).distinct().collect()]
     if not batches:
         return
-    raw = spark.read.parquet(lake.raw_trips)
-    left = (raw.where(batch_filter(batches)).select("file_id", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+    raw = _raw_batches(spark, lake, batches)
+    left = (raw.select("file_id", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
             .join(replaced.select(F.col("landed_file_id").alias("file_id")), "file_id", "left_semi").select("folder").distinct())
     for row in left.collect():
         folder = spark.sparkContext._jvm.java.net.URI(row["folder"]).getPath() if "%" in row["folder"] else row["folder"]
         spark.createDataFrame([], raw.drop(*FILE_KEY).schema).write.mode("overwrite").parquet(folder)
 
 
+def _raw_batches(spark: SparkSession, lake: Lake, batches: list[Batch]) -> DataFrame:
+    """Stored raw rows of batches; only their folders are listed, however many files the other batches hold."""
+    folders = [p for p in (batch_path(lake.raw_trips, b) for b in batches) if path_exists(spark, p)]
+    return spark.read.option("basePath", lake.raw_trips).parquet(*folders or [lake.raw_trips]).where(batch_filter(batches))
+
+
 def landed_state(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per (batch, file name) in the raw layer: landed delivery, its rows and delivery counts."""
     state = latest_parquet_deliveries(spark.read.parquet(lake.deliveries))
@@ -212,7 +218,7 @@ def landed_rows(spark: SparkSession, lake: Lake, batches: list[Batch]) -> DataFr
     there = {(r["batch_year"], r["batch_month"]) for r in landed.where(batch_filter(batches)).select(*BATCH).distinct().collect()}
     if unknown := sorted(set(batches) - there):
         raise ValueError(f"batches without a landed delivery: {unknown}")
-    raw = (spark.read.parquet(lake.raw_trips).where(batch_filter(batches))
+    raw = (_raw_batches(spark, lake, batches)
            .join(landed.select(F.col("landed_file_id").alias("file_id")), "file_id", "left_semi"))
     require_schema(raw, RAW_TRIP_SCHEMA, used_raw_columns(), RAW_TYPE_ALTERNATIVES)
     return raw

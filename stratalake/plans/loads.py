@@ -112,9 +112,15 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the monthly load for every batch in batch order; one count row per batch."""
+    """Runs the monthly load for every batch in batch order; one count row per batch.
+
+    The delivered rows of all months are first stored by batch, so each run reads its own month only.
+    """
     lake = _lake(spark, "monthly_load", source_dir)
     deliveries, trips, zones = _inputs(spark, source_dir)
+    delivered = lake.path("delivered", "trips")
+    trips.hint("rebalance", *BATCH).write.mode("overwrite").partitionBy(*BATCH).parquet(delivered)
+    trips = spark.read.schema(trips.schema).parquet(delivered)
     rows = []
     for batch in all_batches(deliveries):
         rows += jobs.run_batches(spark, lake, deliveries, trips, zones, [batch])

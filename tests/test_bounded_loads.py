@@ -48,3 +48,11 @@ def test_unchanged_files_are_not_grouped_row_by_row(spark, sf001):
 
 def test_equal_rows_are_grouped_after_an_even_deal(spark, sf001):
     assert "RebalancePartitions" in reports.duplicate_raw_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_monthly_run_reads_its_own_month(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "run_batches", lambda s, lake, d, trips, z, batches: seen.append(
+        all("batch_year=%d/batch_month=%d/" % batches[0] in f for f in trips.where(jobs.batch_filter(batches))
+            .select(F.input_file_name().alias("f")).distinct().toPandas().f)) or [])
+    assert loads.monthly_load(spark, sf001).isEmpty() and seen and all(seen)
