@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stratalake.operators import models
 from stratalake.plans import jobs, loads, reports
 from stratalake.sources.deliveries import PARQUET_CONTENT, arrival_runs
 
@@ -56,3 +57,15 @@ def test_each_monthly_run_reads_its_own_month(spark, sf001, monkeypatch):
         all("batch_year=%d/batch_month=%d/" % batches[0] in f for f in trips.where(jobs.batch_filter(batches))
             .select(F.input_file_name().alias("f")).distinct().toPandas().f)) or [])
     assert loads.monthly_load(spark, sf001).isEmpty() and seen and all(seen)
+
+
+def test_trees_learn_from_parts_of_bounded_size(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()))
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("rand(1) x", "cast(id % 2 as double) y")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        models.fit_classifier(rows, ["x"], "y")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert min(parts) > 1
