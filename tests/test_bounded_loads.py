@@ -66,6 +66,7 @@ def test_trees_learn_from_parts_of_bounded_size(spark, monkeypatch):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
     try:
         models.fit_classifier(rows, ["x"], "y")
+        models.fit_regressor(rows, ["x"], "y")
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert min(parts) > 1
